@@ -1,19 +1,27 @@
 """Zone-free parsing, arithmetic and formatting of the visitor-log time columns.
 
-The files write wall-clock times without a zone. Parsing builds the value from
-its parts with ``try_make_timestamp_ntz``, so the result never depends on the
-session time zone, a wall-clock time that a daylight-saving change skips is
-kept as written, and bad text becomes NULL whatever the ANSI setting is.
+The files write wall-clock times without a zone. Parsing appends an explicit
+``+0000`` offset to the text and lets Spark's datetime parser read it as an
+instant, so the result never depends on the session time zone and a
+wall-clock time that a daylight-saving change skips is kept as written. The
+instant's epoch seconds are then added to the zone-free epoch to give a
+``timestamp_ntz``. Spark's parser resolves dates strictly (2/30 and hour 24
+are invalid) under its default parser policy; the ``try_`` form turns bad text
+into NULL whatever the ANSI setting is, and a whole-text pattern check rejects
+shapes the parser would accept loosely (two-digit years, extra text).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Month abbreviations as written in the arrival column (English, any case in the data).
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
+# Source formats: appointment-style times and the 12-hour arrival time.
+APPOINTMENT_FORMAT = "M/d/yyyy H:mm"
+ARRIVAL_FORMAT = "MMM d yyyy h:mma"
 # Whole text of an appointment-format time: M/d/yyyy H:mm.
 APPOINTMENT_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 # Arrival text after trimming and collapsing spaces: MMM d yyyy h:mm followed by AM or PM.
@@ -26,11 +34,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _month_number(abbreviation: Column) -> Column:
-    months = F.create_map(
-        *[x for i, m in enumerate(MONTH_ABBREVIATIONS) for x in (F.lit(m.upper()), F.lit(i + 1))]
-    )
-    return F.try_element_at(months, F.upper(abbreviation))
+def _utc_epoch_seconds(text: Column, fmt: str) -> Column:
+    """Epoch seconds of ``text`` read in ``fmt`` as a UTC wall-clock time; NULL if it does not parse."""
+    return F.unix_seconds(F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z")))
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00 as a zone-free timestamp (cast from text, so no zone is applied)."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_from_epoch_seconds(seconds: Column) -> Column:
+    """The zone-free timestamp ``seconds`` after 1970-01-01 00:00."""
+    return epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
 
 
 def parse_appointment_time(text: Column | str) -> Column:
@@ -41,13 +57,7 @@ def parse_appointment_time(text: Column | str) -> Column:
     surrounding spaces all give NULL.
     """
     t = _col(text)
-    parts = F.split(t, "[/ :]")
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-    built = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0))
-    return F.when(t.rlike(APPOINTMENT_PATTERN), built)
+    return F.when(t.rlike(APPOINTMENT_PATTERN), ntz_from_epoch_seconds(_utc_epoch_seconds(t, APPOINTMENT_FORMAT)))
 
 
 def normalize_arrival_text(text: Column | str) -> Column:
@@ -63,27 +73,35 @@ def parse_arrival_time(text: Column | str) -> Column:
     and AM/PM (any case). 12AM is midnight and 12PM noon; everything else,
     including 13PM and the appointment format, is NULL.
     """
-    t = normalize_arrival_text(text)
-    parts = F.split(t, "[ :]")
-    hour12 = F.try_element_at(parts, F.lit(4)).try_cast("int")
-    tail = F.try_element_at(parts, F.lit(5))
-    minute = F.substring(tail, 1, 2).try_cast("int")
-    is_pm = F.upper(F.substring(tail, 3, 2)) == F.lit("PM")
-    hour24 = F.pmod(hour12, F.lit(12)) + F.when(is_pm, F.lit(12)).otherwise(F.lit(0))
-    built = F.try_make_timestamp_ntz(
-        F.try_element_at(parts, F.lit(3)).try_cast("int"),
-        _month_number(F.try_element_at(parts, F.lit(1))),
-        F.try_element_at(parts, F.lit(2)).try_cast("int"),
-        hour24,
-        minute,
-        F.lit(0),
-    )
-    return F.when(t.rlike(ARRIVAL_PATTERN) & hour12.between(1, 12), built)
+    n = normalize_arrival_text(text)
+    return F.when(n.rlike(ARRIVAL_PATTERN), ntz_from_epoch_seconds(_utc_epoch_seconds(n, ARRIVAL_FORMAT)))
+
+
+def with_parsed_times(df: DataFrame, appointment_cols, arrival_cols) -> DataFrame:
+    """Replace text columns by their parsed timestamps, in place."""
+    parsed = {c: parse_appointment_time(F.col(c)) for c in appointment_cols}
+    parsed.update({c: parse_arrival_time(F.col(c)) for c in arrival_cols})
+    return df.withColumns(parsed) if parsed else df
+
+
+def interval_seconds(interval: Column) -> Column:
+    """Whole seconds of a day-time interval."""
+    return interval.cast("interval second").cast("long")
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00 of a zone-free timestamp.
+
+    Subtracting two ``timestamp_ntz`` values is wall-clock arithmetic, so no
+    session time zone is involved (``timestamp_diff`` would convert to the
+    session zone first and shift times inside a daylight-saving gap).
+    """
+    return interval_seconds(_col(ts) - epoch_ntz())
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Signed whole seconds from ``start`` to ``end``; NULL if either is NULL."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    return interval_seconds(_col(end) - _col(start))
 
 
 def minutes_from_seconds(seconds: Column | str) -> Column:

@@ -19,10 +19,12 @@ def summarize(df: DataFrame, value: Column | str) -> DataFrame:
     Always one row; with no values it is all NULL.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return df.agg(
-        F.avg(v).cast("double").alias("avg_value"),
-        F.max(v).alias("max_value"),
-        F.min(v).alias("min_value"),
+    # Project the value once so its expression is evaluated once per row.
+    x = df.select(v.alias("__x"))
+    return x.agg(
+        F.avg("__x").cast("double").alias("avg_value"),
+        F.max("__x").alias("max_value"),
+        F.min("__x").alias("min_value"),
     )
 
 
@@ -39,25 +41,23 @@ def histogram(
 
     Returns exactly ``bins`` rows ``(bin, bin_lo, bin_hi, n)``; empty bins have
     ``n = 0``. NULL and out-of-range values are not counted. Each task sends at
-    most ``bins + 1`` partial counts to the shuffle, and the bin list the counts
-    are joined onto has exactly ``bins`` rows, so it is broadcast.
+    most ``bins + 1`` partial counts to the shuffle; the final counts (at most
+    ``bins + 1`` rows, a bound set by the parameter) are gathered into one map
+    and the bin sequence is exploded against it. No join and no filter sits
+    above the binning, so Catalyst has nothing to push into the scan stage
+    that would repeat the value expression.
     """
-    b = bucketize(numerator, lo, hi, bins, closed, scale)
-    counts = (
-        df.select(b.alias("bin"))
-        .where(F.col("bin").isNotNull())
-        .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+    v = F.col(numerator) if isinstance(numerator, str) else numerator
+    # Project the value once: the bin expression refers to it several times.
+    x = df.select(v.alias("__x"))
+    counts = x.select(bucketize("__x", lo, hi, bins, closed, scale).alias("bin")).groupBy("bin").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    spark = df.sparkSession
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    return (
-        F.broadcast(all_bins)
-        .join(counts, "bin", "left")
-        .select(
-            F.col("bin"),
-            bin_lower_edge("bin", lo, hi, bins).alias("bin_lo"),
-            bin_upper_edge("bin", lo, hi, bins).alias("bin_hi"),
-            F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"),
-        )
+    entry = F.when(F.col("bin").isNotNull(), F.struct(F.col("bin"), F.col("n")))
+    by_bin = counts.agg(F.map_from_entries(F.collect_list(entry)).alias("m"))
+    return by_bin.select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "m").select(
+        F.col("bin").cast("int").alias("bin"),
+        bin_lower_edge(F.col("bin").cast("int"), lo, hi, bins).alias("bin_lo"),
+        bin_upper_edge(F.col("bin").cast("int"), lo, hi, bins).alias("bin_hi"),
+        F.coalesce(F.try_element_at(F.col("m"), F.col("bin")), F.lit(0).cast("long")).alias("n"),
     )

@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gatehouse.functions import csvline
 from gatehouse.functions.numbers import parse_count
-from gatehouse.functions.times import parse_appointment_time, parse_arrival_time
+from gatehouse.functions.times import with_parsed_times
 from gatehouse.schema import (
     APPOINTMENT_TIME_COLUMNS,
     ARRIVAL_TIME_COLUMN,
@@ -36,19 +36,6 @@ from gatehouse.schema import (
 N_FIELDS = len(VISIT_FIELDS)
 
 
-def typed_columns(df: DataFrame) -> dict[str, Column]:
-    """The typing expressions for the seven typed columns present in ``df``."""
-    out: dict[str, Column] = {}
-    for c in APPOINTMENT_TIME_COLUMNS:
-        if c in df.columns:
-            out[c] = parse_appointment_time(F.col(c))
-    if ARRIVAL_TIME_COLUMN in df.columns:
-        out[ARRIVAL_TIME_COLUMN] = parse_arrival_time(F.col(ARRIVAL_TIME_COLUMN))
-    if PARTY_SIZE_COLUMN in df.columns:
-        out[PARTY_SIZE_COLUMN] = parse_count(F.col(PARTY_SIZE_COLUMN))
-    return out
-
-
 def type_visits(df: DataFrame) -> DataFrame:
     """Give split visit records their types, keeping every row and column order.
 
@@ -56,7 +43,28 @@ def type_visits(df: DataFrame) -> DataFrame:
     ``total_people`` an ``int``; other columns are copied unchanged. Unused
     typed columns cost nothing: Catalyst prunes their expressions.
     """
-    return df.withColumns(typed_columns(df))
+    appointment = [c for c in APPOINTMENT_TIME_COLUMNS if c in df.columns]
+    arrival = [c for c in (ARRIVAL_TIME_COLUMN,) if c in df.columns]
+    out = with_parsed_times(df, appointment, arrival)
+    if PARTY_SIZE_COLUMN in df.columns:
+        out = out.withColumn(PARTY_SIZE_COLUMN, parse_count(F.col(PARTY_SIZE_COLUMN)))
+    return out
+
+
+TYPED_SUFFIX = "__typed"
+
+
+def with_typed_copies(df: DataFrame) -> DataFrame:
+    """Keep the text columns and add ``<name>__typed`` for each typed column present."""
+    present = [c for c in APPOINTMENT_TIME_COLUMNS + (ARRIVAL_TIME_COLUMN, PARTY_SIZE_COLUMN) if c in df.columns]
+    copies = df.withColumns({c + TYPED_SUFFIX: F.col(c) for c in present})
+    appointment = [c + TYPED_SUFFIX for c in APPOINTMENT_TIME_COLUMNS if c in present]
+    arrival = [c + TYPED_SUFFIX for c in (ARRIVAL_TIME_COLUMN,) if c in present]
+    out = with_parsed_times(copies, appointment, arrival)
+    if PARTY_SIZE_COLUMN in present:
+        name = PARTY_SIZE_COLUMN + TYPED_SUFFIX
+        out = out.withColumn(name, parse_count(F.col(name)))
+    return out
 
 
 def replace_null_tokens(df: DataFrame, tokens: tuple[str, ...] | list[str], columns: list[str] | None = None) -> DataFrame:
@@ -159,6 +167,8 @@ def union_positional(frames: list[DataFrame]) -> DataFrame:
 
 __all__ = [
     "N_FIELDS",
+    "TYPED_SUFFIX",
+    "with_typed_copies",
     "VISIT_LOG_COLUMNS",
     "bind_fields",
     "classify_lines",
