@@ -117,7 +117,7 @@ def wrap_day(seconds: Column | str) -> Column:
 def month_text(ts: Column | str) -> Column:
     """``yyyy-MM`` of a zone-free timestamp."""
     t = _col(ts)
-    return F.format_string("%04d-%02d", F.year(t), F.month(t))
+    return F.when(t.isNotNull(), F.format_string("%04d-%02d", F.year(t), F.month(t)))
 
 
 def calendar_date(ts: Column | str) -> Column:
@@ -128,7 +128,9 @@ def calendar_date(ts: Column | str) -> Column:
 def format_appointment_time(ts: Column | str) -> Column:
     """Write a timestamp back as ``M/d/yyyy H:mm``, built from its wall-clock parts."""
     t = _col(ts)
-    return F.format_string("%d/%d/%04d %d:%02d", F.month(t), F.dayofmonth(t), F.year(t), F.hour(t), F.minute(t))
+    return F.when(
+        t.isNotNull(), F.format_string("%d/%d/%04d %d:%02d", F.month(t), F.dayofmonth(t), F.year(t), F.hour(t), F.minute(t))
+    )
 
 
 def format_arrival_time(ts: Column | str) -> Column:

@@ -8,7 +8,7 @@ statements read tables registered as views under their own names.
 
 from __future__ import annotations
 
-from gatehouse.schema import VISIT_LOG_COLUMNS
+from gatehouse.schema import HEADER_TITLE, HEADER_UPPER, VISIT_FIELDS, VISIT_LOG_COLUMNS
 
 # M/d/yyyy H:mm, whole text, then DuckDB's strict parser rejects impossible dates and hours.
 APPOINTMENT_TEXT_RE = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}"
@@ -33,9 +33,9 @@ def count_text_sql(col: str) -> str:
     return f"(CASE WHEN regexp_full_match({col}, '[0-9]+') THEN TRY_CAST({col} AS INTEGER) END)"
 
 
-def _typed_select(table: str) -> str:
-    exprs = []
-    for c in VISIT_LOG_COLUMNS:
+def _typed_select(table: str, leading: tuple[str, ...] = (), columns: tuple[str, ...] = VISIT_LOG_COLUMNS) -> str:
+    exprs = list(leading)
+    for c in columns:
         if c in ("appt_made", "appt_start", "appt_end", "appt_cancel", "last_entry"):
             exprs.append(f"{appointment_sql(c)} AS {c}")
         elif c == "toa":
@@ -95,3 +95,53 @@ DURATION_SECONDS_SQL = "date_diff('second', appt_start, appt_end)"
 
 def wrapped_sql(seconds_sql: str) -> str:
     return f"((({seconds_sql}) % 86400 + 86400) % 86400)"
+
+
+# ---------------------------------------------------------------- raw CSV lines
+
+HEADER_UPPER_SQL = "'" + HEADER_UPPER + "'"
+HEADER_TITLE_SQL = "'" + HEADER_TITLE + "'"
+
+
+def clean_line_sql(col: str) -> str:
+    """Drop a leading byte-order mark and a trailing carriage return."""
+    return f"regexp_replace(regexp_replace({col}, '^' || chr(65279), ''), '\\r$', '')"
+
+
+def quote_count_sql(line: str) -> str:
+    return f"(length({line}) - length(replace({line}, '\"', '')))"
+
+
+def fields_sql(line: str) -> str:
+    """The field list of a cleaned line: commas outside quotes split, quotes resolved.
+
+    Splitting on the quote character leaves the text outside quotes in the odd
+    pieces; their commas become a separator that cannot occur in the data.
+    """
+    closed = f"(CASE WHEN {quote_count_sql(line)} % 2 = 1 THEN {line} || '\"' ELSE {line} END)"
+    marked = (
+        f"array_to_string(list_transform(string_split({closed}, '\"'), "
+        f"lambda x, i: CASE WHEN i % 2 = 1 THEN replace(x, ',', chr(31)) ELSE x END), '\"')"
+    )
+    return (
+        f"list_transform(string_split({marked}, chr(31)), lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '\"') "
+        f"AND ends_with(f, '\"') THEN replace(substring(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)"
+    )
+
+
+# Raw lines with their cleaned text, flags and field lists.
+CLASSIFIED_LINES_SQL = (
+    f"SELECT file_name, line_no, text, line, line = '' AS is_empty, line IN ({HEADER_UPPER_SQL}, {HEADER_TITLE_SQL}) AS is_header, "
+    f"{quote_count_sql('line')} % 2 = 1 AS unclosed, {fields_sql('line')} AS f "
+    f"FROM (SELECT *, {clean_line_sql('text')} AS line FROM visit_lines)"
+)
+
+# Record lines bound by position to the 27 text fields.
+BOUND_LINES_SQL = (
+    "SELECT file_name, line_no, "
+    + ", ".join(f"NULLIF(f[{i + 1}], '') AS {c}" for i, c in enumerate(VISIT_FIELDS))
+    + f" FROM ({CLASSIFIED_LINES_SQL}) WHERE NOT is_empty AND NOT is_header"
+)
+
+# The typed visit table loaded from raw lines.
+LOADED_VISITS_SQL = _typed_select(f"({BOUND_LINES_SQL})", leading=("file_name", "line_no"), columns=VISIT_FIELDS)
