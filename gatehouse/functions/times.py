@@ -152,3 +152,10 @@ def format_arrival_time(ts: Column | str) -> Column:
             half,
         ),
     )
+
+
+def truncate_to_hour(ts: Column | str) -> Column:
+    """The zone-free timestamp cut down to its hour (``date_trunc`` would return a
+    session-zone timestamp and move times inside a daylight-saving gap)."""
+    t = _col(ts)
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.second(t).cast("decimal(18,6)"))
