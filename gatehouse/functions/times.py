@@ -159,3 +159,15 @@ def truncate_to_hour(ts: Column | str) -> Column:
     session-zone timestamp and move times inside a daylight-saving gap)."""
     t = _col(ts)
     return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.second(t).cast("decimal(18,6)"))
+
+
+def as_instant(ts: Column | str) -> Column:
+    """The zone-free wall-clock time read as a UTC instant (``timestamp``), for
+    streaming watermarks and windows, which need instants; the mapping is
+    epoch arithmetic, so it is the same in every session time zone."""
+    return F.timestamp_seconds(epoch_seconds(ts))
+
+
+def ntz_from_instant(ts: Column | str) -> Column:
+    """Back from :func:`as_instant`: the UTC wall clock of an instant as ``timestamp_ntz``."""
+    return ntz_from_epoch_seconds(F.unix_seconds(_col(ts)))
