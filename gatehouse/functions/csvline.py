@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from gatehouse.schema import HEADER_TITLE, HEADER_UPPER
 
 BYTE_ORDER_MARK = "\ufeff"
-# A comma is a separator when an even number of quotes follows it on the line.
-SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Marks separating commas while a line is re-split; a control character that
+# does not occur in the text of the files.
+FIELD_MARK = "\u001f"
 
 
 def clean_line(text: Column | str) -> Column:
@@ -46,11 +47,19 @@ def header_spelling(line: Column) -> Column:
 def raw_fields(line: Column) -> Column:
     """Split a cleaned line on commas outside quotes; fields keep their quotes.
 
-    An unclosed quote is closed at the end of the line first, so the rest of
-    the line after it stays one field.
+    Splitting on the quote character leaves the text outside quotes in the
+    even-numbered pieces; their commas are marked, the pieces rejoined and the
+    line split on the mark. Linear in the line length (a look-ahead pattern
+    would rescan the rest of the line at every comma). An unclosed quote is
+    closed at the end of the line first, so the rest of the line after it
+    stays one field.
     """
     closed = F.when(has_unclosed_quote(line), F.concat(line, F.lit('"'))).otherwise(line)
-    return F.split(closed, SEPARATOR_PATTERN, -1)
+    pieces = F.split(closed, '"', -1)
+    marked = F.transform(
+        pieces, lambda x, i: F.when(i % 2 == 0, F.replace(x, F.lit(","), F.lit(FIELD_MARK))).otherwise(x)
+    )
+    return F.split(F.array_join(marked, '"'), FIELD_MARK, -1)
 
 
 def unquote(field: Column) -> Column:
@@ -61,8 +70,14 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Field values of a cleaned line, quotes resolved; empty fields stay empty text."""
-    return F.transform(raw_fields(line), unquote)
+    """Field values of a cleaned line, quotes resolved; empty fields stay empty text.
+
+    Lines without a quote character (nearly all) take a plain split; only
+    quoted lines go through the quote-aware path, whose array lambdas are
+    evaluated without code generation.
+    """
+    has_quote = F.instr(line, '"') > 0
+    return F.when(has_quote, F.transform(raw_fields(line), unquote)).otherwise(F.split(line, ",", -1))
 
 
 def field_value(fields: Column, position: int) -> Column:
