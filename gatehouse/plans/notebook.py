@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.times import seconds_between, wrap_day
-from gatehouse.operators.ranking import ranking_order, top_frequent
+from gatehouse.functions.bins import bucketize
+from gatehouse.operators.dense import fill_domain
+from gatehouse.operators.ranking import ranking_order, top_frequent, top_k
 from gatehouse.operators.replicate import check_replicated, replicate
 from gatehouse.operators.stats import histogram, summarize
 from gatehouse.plans import reference_sql as rs
+from gatehouse.session import shared_dir
 from gatehouse.schema import PAIR_KEYS, VISITEE_KEYS, VISITOR_KEYS, VISITOR_KEYS_FML
 from gatehouse.sources.tables import visit_log
 from gatehouse.sources.visit_files import type_visits
@@ -260,15 +263,65 @@ def report_suite(visits: DataFrame) -> DataFrame:
 
     Rankings give their 1-based rank and keys joined by ``|`` (NULL as empty
     text); histograms give their bin number. At most 227 rows.
+
+    One scan answers all six: each row's three bins are computed once, and a
+    ``GROUPING SETS`` aggregate (one Expand feeding a partial aggregate in the
+    scan stage, then one shuffle) counts the three key groupings and the three
+    bin columns together. The grouped counts (one row per group, far fewer
+    than log rows) are checkpointed once and each report reads its own set.
     """
-    typed = type_visits(visits)
+    typed = type_visits(visits.select(*VISITOR_KEYS, *VISITEE_KEYS, "appt_start", "appt_end", "toa", "total_people"))
+    values = typed.select(
+        *VISITOR_KEYS,
+        *VISITEE_KEYS,
+        lateness_seconds(typed).alias("__late"),
+        duration_seconds(typed).alias("__dur"),
+        F.col("total_people").alias("__party"),
+    )
+    binned = values.select(
+        *VISITOR_KEYS,
+        *VISITEE_KEYS,
+        bucketize("__late", *LATENESS_BINS, scale=60).alias("lateness_bin"),
+        bucketize("__dur", *DURATION_BINS, scale=60).alias("duration_bin"),
+        bucketize("__party", *PARTY_SIZE_BINS).alias("party_bin"),
+    )
+    bins = ["lateness_bin", "duration_bin", "party_bin"]
+    all_cols = [*VISITOR_KEYS, *VISITEE_KEYS, *bins]
+    sets = [list(VISITOR_KEYS), list(VISITEE_KEYS), list(PAIR_KEYS), [bins[0]], [bins[1]], [bins[2]]]
+
+    def gid(grouped_cols) -> int:
+        # grouping_id(): one bit per column, set when the column is not grouped.
+        return sum((0 if c in grouped_cols else 1) << (len(all_cols) - 1 - i) for i, c in enumerate(all_cols))
+
+    shared_dir(visits.sparkSession)
+    # Written once to the shared folder: otherwise each report's filter on the
+    # set id is pushed into its own copy of the scan.
+    counts = (
+        binned.groupingSets(sets, *all_cols)
+        .agg(F.grouping_id().alias("__set"), F.count(F.col("last_name")).alias("__named"), F.count(F.lit(1)).alias("__rows"))
+        .checkpoint(eager=True)
+    )
+
+    def ranking(name, keys):
+        ranked = top_k(counts.where(F.col("__set") == gid(keys)).select(*keys, F.col("__named").alias("n")), keys, 10)
+        return _ranking_rows(name, ranked, keys)
+
+    def hist(name, col, spec):
+        lo, hi, nbins = spec
+        per_bin = counts.where((F.col("__set") == gid([col])) & F.col(col).isNotNull()).select(
+            F.col(col).alias("bin"), F.col("__rows").alias("n")
+        )
+        return fill_domain(per_bin, "bin", ["n"], 0, nbins - 1).select(
+            F.lit(name).alias("report"), F.col("bin").alias("position"), F.col("bin").cast("string").alias("item"), "n"
+        )
+
     parts = [
-        _ranking_rows("top_visitors", top_visitors(typed), VISITOR_KEYS),
-        _ranking_rows("top_visitees", top_visitees(typed), VISITEE_KEYS),
-        _ranking_rows("top_pairs", top_pairs(typed), PAIR_KEYS),
-        _histogram_rows("lateness_histogram", lateness_histogram(typed)),
-        _histogram_rows("duration_histogram", duration_histogram(typed)),
-        _histogram_rows("party_size_histogram", party_size_histogram(typed)),
+        ranking("top_visitors", VISITOR_KEYS),
+        ranking("top_visitees", VISITEE_KEYS),
+        ranking("top_pairs", PAIR_KEYS),
+        hist("lateness_histogram", "lateness_bin", LATENESS_BINS),
+        hist("duration_histogram", "duration_bin", DURATION_BINS),
+        hist("party_size_histogram", "party_bin", PARTY_SIZE_BINS),
     ]
     return reduce(DataFrame.unionByName, parts)
 
