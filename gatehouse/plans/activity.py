@@ -264,20 +264,39 @@ BOOKING_LEAD_TIME_HISTOGRAM_SQL = rs.with_typed(
 
 
 def repeat_visit_gaps(typed: DataFrame) -> DataFrame:
-    """Per named visitor: dated appointments, first and last start, and the longest gap in seconds."""
+    """Per named visitor: dated appointments, first and last start, and the longest gap in seconds.
+
+    Consecutive appointments are paired without a window over a visitor's
+    whole history: gaps inside one day come from a window per (visitor, day),
+    and gaps between active days from a window over one summary row per
+    (visitor, day). A visitor with a huge share of rows is thus spread over
+    its days instead of one task.
+    """
     per_appt = (
         typed.where(F.col("last_name").isNotNull() & F.col("uin").isNotNull())
         .groupBy(*VISITOR_KEYS, "uin")
         .agg(F.min("appt_start").alias("start"))
         .where(F.col("start").isNotNull())
+        .withColumn("__day", calendar_date("start"))
     )
-    w = Window.partitionBy(*VISITOR_KEYS).orderBy("start", "uin")
-    gaps = per_appt.withColumn("__gap", seconds_between(F.lag("start").over(w), F.col("start")))
-    return gaps.groupBy(*VISITOR_KEYS).agg(
-        F.count(F.lit(1)).alias("appointments"),
-        F.min("start").alias("first_start"),
-        F.max("start").alias("last_start"),
-        F.max("__gap").alias("max_gap_s"),
+    within = Window.partitionBy(*VISITOR_KEYS, "__day").orderBy("start", "uin")
+    day_gaps = (
+        per_appt.withColumn("__gap", seconds_between(F.lag("start").over(within), F.col("start")))
+        .groupBy(*VISITOR_KEYS, "__day")
+        .agg(
+            F.count(F.lit(1)).alias("__n"),
+            F.min("start").alias("__first"),
+            F.max("start").alias("__last"),
+            F.max("__gap").alias("__inner"),
+        )
+    )
+    across = Window.partitionBy(*VISITOR_KEYS).orderBy("__day")
+    linked = day_gaps.withColumn("__cross", seconds_between(F.lag("__last").over(across), F.col("__first")))
+    return linked.groupBy(*VISITOR_KEYS).agg(
+        F.sum("__n").cast("long").alias("appointments"),
+        F.min("__first").alias("first_start"),
+        F.max("__last").alias("last_start"),
+        F.greatest(F.max("__inner"), F.max("__cross")).alias("max_gap_s"),
     )
 
 
