@@ -45,11 +45,17 @@ def ranking_order(keys: Sequence[str], count: str = COUNT_COL) -> list[Column]:
     return [F.col(count).desc()] + [F.col(k).asc_nulls_last() for k in keys]
 
 
-def top_k(counts: DataFrame, keys: Sequence[str], k: int = 10, count: str = COUNT_COL) -> DataFrame:
-    """The ``k`` groups with the highest count; ties do not extend the result."""
+def top_k(counts: DataFrame, keys: Sequence[str], k: int | None = 10, count: str = COUNT_COL) -> DataFrame:
+    """The ``k`` groups with the highest count; ties do not extend the result.
+
+    ``k=None`` returns every group in ranking order (a distributed sort).
+    """
+    ordered = counts.orderBy(*ranking_order(keys, count))
+    if k is None:
+        return ordered
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    return counts.orderBy(*ranking_order(keys, count)).limit(k)
+    return ordered.limit(k)
 
 
 def top_k_per_group(

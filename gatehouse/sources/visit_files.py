@@ -158,6 +158,15 @@ def read_visit_csv(spark: SparkSession, paths: str | list[str], null_tokens: tup
     return type_visits(replace_null_tokens(named, null_tokens))
 
 
+def load_visits(
+    spark: SparkSession, paths: str | list[str], cache: bool = False, null_tokens: tuple[str, ...] = ()
+) -> DataFrame:
+    """The typed visit table from headed CSV files; ``cache=True`` keeps it in
+    memory (spilling to disk) for repeated queries. Call ``unpersist()`` when done."""
+    df = read_visit_csv(spark, paths, null_tokens)
+    return df.persist() if cache else df
+
+
 def union_positional(frames: list[DataFrame]) -> DataFrame:
     """Append frames by position, keeping duplicates and the first frame's names."""
     if not frames:
@@ -173,6 +182,7 @@ __all__ = [
     "bind_fields",
     "classify_lines",
     "load_visit_lines",
+    "load_visits",
     "parse_visit_lines",
     "read_visit_csv",
     "record_lines",
