@@ -20,7 +20,7 @@ from gatehouse.operators.dense import fill_domain
 from gatehouse.operators.ranking import count_by, top_k, top_k_per_group
 from gatehouse.plans import reference_sql as rs
 from gatehouse.schema import VISITEE_KEYS, VISITOR_KEYS
-from gatehouse.sources.tables import visit_log
+from gatehouse.sources.tables import posts, visit_log
 from gatehouse.sources.visit_files import type_visits
 
 
@@ -520,3 +520,32 @@ def _peak_sql() -> str:
 
 
 PEAK_ON_SITE_SQL = _peak_sql()
+
+
+# ---------------------------------------------------------------- arrival gates
+
+
+def arrival_post_usage(typed: DataFrame, sites: DataFrame) -> DataFrame:
+    """Arrivals per gate of arrival (code trimmed and upper-cased) and month of
+    arrival, and whether the gate is in the site list. Rows with no parsed
+    arrival or no gate are left out."""
+    code = F.upper(F.trim(F.col("poa")))
+    arrivals = typed.where(F.col("toa").isNotNull() & F.col("poa").isNotNull()).select(
+        code.alias("post"), month_text("toa").alias("month")
+    )
+    counts = arrivals.groupBy("post", "month").agg(F.count(F.lit(1)).alias("arrivals"))
+    known = sites.select(F.col("post"), F.lit(True).alias("__known")).distinct()
+    return counts.join(known, "post", "left").select(
+        "post", "month", "arrivals", F.coalesce(F.col("__known"), F.lit(False)).alias("known")
+    )
+
+
+def arrival_post_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    return arrival_post_usage(_typed(spark, root, "toa", "poa"), posts(spark, root))
+
+
+ARRIVAL_POST_USAGE_SQL = rs.with_typed(
+    ", a AS (SELECT upper(trim(poa)) AS post, strftime(toa, '%Y-%m') AS month FROM v WHERE toa IS NOT NULL AND poa IS NOT NULL) "
+    "SELECT a.post, a.month, count(*) AS arrivals, bool_or(p.post IS NOT NULL) AS known FROM a LEFT JOIN posts p ON a.post = p.post "
+    "GROUP BY a.post, a.month"
+)

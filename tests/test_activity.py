@@ -63,3 +63,8 @@ def test_normalized_top_visitors_matches_brute_force(spark, sf001):
     expected = sorted(counts.items(), key=order)[:10]
     got = [((r[0], r[1], r[2]), r[3]) for r in act.normalized_top_visitors_job(spark, sf001).collect()]
     assert got == expected
+
+
+def test_arrival_post_usage(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        assert_same_rows(act.arrival_post_usage_job(spark, root), act.ARRIVAL_POST_USAGE_SQL, root)
