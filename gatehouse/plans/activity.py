@@ -18,7 +18,7 @@ from gatehouse.functions.names import fold_name
 from gatehouse.functions.times import calendar_date, month_text, parse_arrival_time, seconds_between
 from gatehouse.operators.dense import fill_domain
 from gatehouse.operators.ranking import count_by, top_k, top_k_per_group
-from gatehouse.plans import reference_sql as rs
+from gatehouse.plans import answer_sql as rs
 from gatehouse.schema import VISITEE_KEYS, VISITOR_KEYS
 from gatehouse.sources.tables import posts, visit_log
 from gatehouse.sources.visit_files import type_visits

@@ -26,7 +26,7 @@ from gatehouse.functions.times import (
     format_arrival_time,
     month_text,
 )
-from gatehouse.plans import reference_sql as rs
+from gatehouse.plans import answer_sql as rs
 from gatehouse.schema import (
     APPOINTMENT_TIME_COLUMNS,
     ARRIVAL_TIME_COLUMN,

@@ -20,7 +20,7 @@ from gatehouse.operators.dense import fill_domain
 from gatehouse.operators.ranking import ranking_order, top_frequent, top_k
 from gatehouse.operators.replicate import check_replicated, replicate
 from gatehouse.operators.stats import histogram, summarize
-from gatehouse.plans import reference_sql as rs
+from gatehouse.plans import answer_sql as rs
 from gatehouse.session import shared_dir
 from gatehouse.schema import PAIR_KEYS, VISITEE_KEYS, VISITOR_KEYS, VISITOR_KEYS_FML
 from gatehouse.sources.tables import visit_log

@@ -16,7 +16,7 @@ from gatehouse.functions.times import minutes_from_seconds, seconds_between, wra
 from gatehouse.operators.dedupe import distinct_rows
 from gatehouse.operators.ordering import with_position
 from gatehouse.operators.ranking import count_by, ranking_order
-from gatehouse.plans import reference_sql as rs
+from gatehouse.plans import answer_sql as rs
 from gatehouse.plans.notebook import HOST_OF_INTEREST, LATENESS_BINS, rows_for_host
 from gatehouse.schema import (
     APPOINTMENT_TIME_COLUMNS,

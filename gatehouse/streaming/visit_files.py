@@ -83,7 +83,7 @@ def stream_top_visitees_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _loaded_sql() -> str:
-    from gatehouse.plans import reference_sql as rs
+    from gatehouse.plans import answer_sql as rs
 
     return rs.LOADED_VISITS_SQL
 

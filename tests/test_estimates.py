@@ -1,5 +1,5 @@
 from gatehouse.plans import estimates as est
-from gatehouse.plans import reference_sql as rs
+from gatehouse.plans import answer_sql as rs
 
 from .oracle import duckdb_rows
 
