@@ -258,17 +258,28 @@ def _histogram_rows(name: str, hist: DataFrame) -> DataFrame:
     )
 
 
-def report_suite(visits: DataFrame) -> DataFrame:
-    """The six timed reports as one long table ``(report, position, item, n)``.
+_BIN_COLS = ("lateness_bin", "duration_bin", "party_bin")
+_POTUS_FLAG = "__is_host"
+_SET_COLS = (*VISITOR_KEYS, *VISITEE_KEYS, *_BIN_COLS, _POTUS_FLAG)
 
-    Rankings give their 1-based rank and keys joined by ``|`` (NULL as empty
-    text); histograms give their bin number. At most 227 rows.
 
-    One scan answers all six: each row's three bins are computed once, and a
-    ``GROUPING SETS`` aggregate (one Expand feeding a partial aggregate in the
-    scan stage, then one shuffle) counts the three key groupings and the three
-    bin columns together. The grouped counts (one row per group, far fewer
-    than log rows) are checkpointed once and each report reads its own set.
+def _set_id(grouped_cols) -> int:
+    # grouping_id(): one bit per column, set when the column is not grouped.
+    return sum((0 if c in grouped_cols else 1) << (len(_SET_COLS) - 1 - i) for i, c in enumerate(_SET_COLS))
+
+
+def question_counts(visits: DataFrame) -> DataFrame:
+    """Every count and summary the questions need, from one scan of the log.
+
+    Each row's lateness, booked length and party size and their bins are
+    computed once; a ``GROUPING SETS`` aggregate (one Expand feeding a partial
+    aggregate in the scan stage, then one shuffle) counts the visitor, host
+    and pair groupings, the three bin columns, the visitors of the host of
+    interest (a flag column grouped with the visitor keys) and a grand total
+    carrying the three summaries. The grouped counts (one row per group, far
+    fewer than log rows) are checkpointed once; each question then reads its
+    own set (otherwise the optimizer pushes each question's set filter into a
+    separate copy of the scan).
     """
     typed = type_visits(visits.select(*VISITOR_KEYS, *VISITEE_KEYS, "appt_start", "appt_end", "toa", "total_people"))
     values = typed.select(
@@ -279,49 +290,72 @@ def report_suite(visits: DataFrame) -> DataFrame:
         F.col("total_people").alias("__party"),
     )
     binned = values.select(
-        *VISITOR_KEYS,
-        *VISITEE_KEYS,
+        "*",
         bucketize("__late", *LATENESS_BINS, scale=60).alias("lateness_bin"),
         bucketize("__dur", *DURATION_BINS, scale=60).alias("duration_bin"),
         bucketize("__party", *PARTY_SIZE_BINS).alias("party_bin"),
+        F.coalesce(F.col("visitee_last_name") == F.lit(HOST_OF_INTEREST), F.lit(False)).alias(_POTUS_FLAG),
     )
-    bins = ["lateness_bin", "duration_bin", "party_bin"]
-    all_cols = [*VISITOR_KEYS, *VISITEE_KEYS, *bins]
-    sets = [list(VISITOR_KEYS), list(VISITEE_KEYS), list(PAIR_KEYS), [bins[0]], [bins[1]], [bins[2]]]
-
-    def gid(grouped_cols) -> int:
-        # grouping_id(): one bit per column, set when the column is not grouped.
-        return sum((0 if c in grouped_cols else 1) << (len(all_cols) - 1 - i) for i, c in enumerate(all_cols))
-
+    sets = [
+        list(VISITOR_KEYS),
+        list(VISITEE_KEYS),
+        list(PAIR_KEYS),
+        [_BIN_COLS[0]],
+        [_BIN_COLS[1]],
+        [_BIN_COLS[2]],
+        [_POTUS_FLAG, *VISITOR_KEYS_FML],
+        [],
+    ]
     shared_dir(visits.sparkSession)
-    # Written once to the shared folder: otherwise each report's filter on the
-    # set id is pushed into its own copy of the scan.
-    counts = (
-        binned.groupingSets(sets, *all_cols)
-        .agg(F.grouping_id().alias("__set"), F.count(F.col("last_name")).alias("__named"), F.count(F.lit(1)).alias("__rows"))
+    return (
+        binned.groupingSets(sets, *_SET_COLS)
+        .agg(
+            F.grouping_id().alias("__set"),
+            F.count(F.col("last_name")).alias("__named"),
+            F.count(F.lit(1)).alias("__rows"),
+            *[
+                agg
+                for v in ("__late", "__dur", "__party")
+                for agg in (F.avg(v).alias(f"{v}_avg"), F.max(v).alias(f"{v}_max"), F.min(v).alias(f"{v}_min"))
+            ],
+        )
         .checkpoint(eager=True)
     )
 
-    def ranking(name, keys):
-        ranked = top_k(counts.where(F.col("__set") == gid(keys)).select(*keys, F.col("__named").alias("n")), keys, 10)
-        return _ranking_rows(name, ranked, keys)
 
-    def hist(name, col, spec):
-        lo, hi, nbins = spec
-        per_bin = counts.where((F.col("__set") == gid([col])) & F.col(col).isNotNull()).select(
-            F.col(col).alias("bin"), F.col("__rows").alias("n")
-        )
-        return fill_domain(per_bin, "bin", ["n"], 0, nbins - 1).select(
-            F.lit(name).alias("report"), F.col("bin").alias("position"), F.col("bin").cast("string").alias("item"), "n"
-        )
+def _ranking_from(counts: DataFrame, name: str, keys, extra_filter: Column | None = None, grouped=None) -> DataFrame:
+    cond = F.col("__set") == _set_id(grouped if grouped is not None else keys)
+    if extra_filter is not None:
+        cond = cond & extra_filter
+    ranked = top_k(counts.where(cond).select(*keys, F.col("__named").alias("n")), keys, 10)
+    return _ranking_rows(name, ranked, keys)
 
+
+def _histogram_from(counts: DataFrame, name: str, col: str, spec) -> DataFrame:
+    _, _, nbins = spec
+    per_bin = counts.where((F.col("__set") == _set_id([col])) & F.col(col).isNotNull()).select(
+        F.col(col).alias("bin"), F.col("__rows").alias("n")
+    )
+    return fill_domain(per_bin, "bin", ["n"], 0, nbins - 1).select(
+        F.lit(name).alias("report"), F.col("bin").alias("position"), F.col("bin").cast("string").alias("item"), "n"
+    )
+
+
+def report_suite(visits: DataFrame) -> DataFrame:
+    """The six timed reports as one long table ``(report, position, item, n)``.
+
+    Rankings give their 1-based rank and keys joined by ``|`` (NULL as empty
+    text); histograms give their bin number. At most 227 rows. All six come
+    from one scan (:func:`question_counts`).
+    """
+    counts = question_counts(visits)
     parts = [
-        ranking("top_visitors", VISITOR_KEYS),
-        ranking("top_visitees", VISITEE_KEYS),
-        ranking("top_pairs", PAIR_KEYS),
-        hist("lateness_histogram", "lateness_bin", LATENESS_BINS),
-        hist("duration_histogram", "duration_bin", DURATION_BINS),
-        hist("party_size_histogram", "party_bin", PARTY_SIZE_BINS),
+        _ranking_from(counts, "top_visitors", VISITOR_KEYS),
+        _ranking_from(counts, "top_visitees", VISITEE_KEYS),
+        _ranking_from(counts, "top_pairs", PAIR_KEYS),
+        _histogram_from(counts, "lateness_histogram", "lateness_bin", LATENESS_BINS),
+        _histogram_from(counts, "duration_histogram", "duration_bin", DURATION_BINS),
+        _histogram_from(counts, "party_size_histogram", "party_bin", PARTY_SIZE_BINS),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -382,46 +416,45 @@ REPORT_SUITE_SCALED_SQL = " UNION ALL ".join(
 
 
 def notebook_questions(visits: DataFrame) -> DataFrame:
-    """All ten questions in one table ``(question, position, item, value)``.
+    """All ten questions in one table ``(question, position, item, value)``, from one scan.
 
     Rankings: position is the rank, item the keys joined by ``|``, value the
-    count. Summaries: positions 1-3 are ``avg``, ``max`` and ``min``.
-    Histograms: position and item are the bin, value its count.
+    count. Summaries: positions 1-3 are ``avg``, ``max`` and ``min`` (seconds
+    for lateness and booked length). Histograms: position and item are the
+    bin, value its count.
     """
-    typed = type_visits(visits)
-
-    def ranking(name, ranked, keys):
-        return _ranking_rows(name, ranked, keys).select(
-            F.col("report").alias("question"), "position", "item", F.col("n").cast("double").alias("value")
+    counts = question_counts(visits)
+
+    def as_question(df: DataFrame) -> DataFrame:
+        return df.select(F.col("report").alias("question"), "position", "item", F.col("n").cast("double").alias("value"))
+
+    def summary(name: str, v: str) -> DataFrame:
+        total = counts.where(F.col("__set") == _set_id([]))
+        cells = F.array(
+            *[
+                F.struct(F.lit(i + 1).alias("position"), F.lit(stat).alias("item"), F.col(f"{v}_{stat}").cast("double").alias("value"))
+                for i, stat in enumerate(("avg", "max", "min"))
+            ]
         )
-
-    def summary(name, s):
-        return s.select(
-            F.explode(
-                F.array(
-                    F.struct(F.lit(1).alias("position"), F.lit("avg").alias("item"), F.col("avg_value").cast("double").alias("value")),
-                    F.struct(F.lit(2).alias("position"), F.lit("max").alias("item"), F.col("max_value").cast("double").alias("value")),
-                    F.struct(F.lit(3).alias("position"), F.lit("min").alias("item"), F.col("min_value").cast("double").alias("value")),
-                )
-            ).alias("s")
-        ).select(F.lit(name).alias("question"), "s.position", "s.item", "s.value")
-
-    def hist(name, h):
-        return _histogram_rows(name, h).select(
-            F.col("report").alias("question"), "position", "item", F.col("n").cast("double").alias("value")
+        return total.select(F.lit(name).alias("question"), F.explode(cells).alias("s")).select(
+            "question", "s.position", "s.item", "s.value"
         )
 
     parts = [
-        ranking("top_visitors", top_visitors(typed), VISITOR_KEYS),
-        ranking("top_visitees", top_visitees(typed), VISITEE_KEYS),
-        ranking("top_pairs", top_pairs(typed), PAIR_KEYS),
-        ranking("top_visitors_of_potus", top_visitors_of(typed, HOST_OF_INTEREST), VISITOR_KEYS_FML),
-        summary("lateness_summary", lateness_summary(typed)),
-        summary("duration_summary", duration_summary(typed)),
-        summary("party_size_summary", party_size_summary(typed)),
-        hist("lateness_histogram", lateness_histogram(typed)),
-        hist("duration_histogram", duration_histogram(typed)),
-        hist("party_size_histogram", party_size_histogram(typed)),
+        as_question(_ranking_from(counts, "top_visitors", VISITOR_KEYS)),
+        as_question(_ranking_from(counts, "top_visitees", VISITEE_KEYS)),
+        as_question(_ranking_from(counts, "top_pairs", PAIR_KEYS)),
+        as_question(
+            _ranking_from(
+                counts, "top_visitors_of_potus", VISITOR_KEYS_FML, F.col(_POTUS_FLAG), grouped=[_POTUS_FLAG, *VISITOR_KEYS_FML]
+            )
+        ),
+        summary("lateness_summary", "__late"),
+        summary("duration_summary", "__dur"),
+        summary("party_size_summary", "__party"),
+        as_question(_histogram_from(counts, "lateness_histogram", "lateness_bin", LATENESS_BINS)),
+        as_question(_histogram_from(counts, "duration_histogram", "duration_bin", DURATION_BINS)),
+        as_question(_histogram_from(counts, "party_size_histogram", "party_bin", PARTY_SIZE_BINS)),
     ]
     return reduce(DataFrame.unionByName, parts)
 

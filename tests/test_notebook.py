@@ -41,3 +41,23 @@ def test_ranking_order_is_count_then_keys(spark, sf001):
     counts = [r["n"] for r in rows]
     assert counts == sorted(counts, reverse=True)
     assert len(rows) == 10
+
+
+def test_notebook_questions_agree_with_single_reports(spark, sf001):
+    from gatehouse.sources.tables import visit_log
+
+    log = visit_log(spark, sf001)
+    got = {}
+    for r in nb.notebook_questions(log).collect():
+        got.setdefault(r["question"], []).append((r["position"], r["item"], r["value"]))
+    suite = {}
+    for r in nb.report_suite(log).collect():
+        suite.setdefault(r["report"], []).append((r["position"], r["item"], float(r["n"])))
+    for name in suite:
+        assert sorted(got[name]) == sorted(suite[name])
+    potus = [(i + 1, "|".join("" if v is None else v for v in r[:3]), float(r[3])) for i, r in enumerate(nb.top_visitors_of(log, "POTUS").collect())]
+    assert sorted(got["top_visitors_of_potus"]) == sorted(potus)
+    for name, fn in (("lateness_summary", nb.lateness_summary), ("duration_summary", nb.duration_summary), ("party_size_summary", nb.party_size_summary)):
+        a, mx, mn = fn(nb.type_visits(log)).collect()[0]
+        vals = {item: v for _, item, v in got[name]}
+        assert abs(vals["avg"] - a) < 1e-9 and vals["max"] == mx and vals["min"] == mn
