@@ -21,9 +21,10 @@ def bipartite_components(edges: DataFrame, node: str = "node", key: str = "key",
 
     Nodes on the ``node`` side are linked when they share a key. Each
     component is labelled by its smallest key: keys start as their own label,
-    every round a node takes the smallest label of its keys and a key the
-    smallest label of its nodes, until no label changes. Every step is a join
-    plus a ``min`` aggregate, so a key shared by many nodes (a large tour) is
+    every round a node takes the smallest label of its keys, a key the
+    smallest label of its nodes and then also the label of its label
+    (pointer jumping), until no label changes. Every step is a join plus a
+    ``min`` aggregate, so a key shared by many nodes (a large tour) is
     combined partially before the shuffle.
 
     Returns ``(node, label)``.
@@ -34,10 +35,21 @@ def bipartite_components(edges: DataFrame, node: str = "node", key: str = "key",
     labels = e.select("k").distinct().withColumn("label", F.col("k")).checkpoint(eager=True)
     for _ in range(max_rounds):
         node_label = e.join(labels, "k").groupBy("n").agg(F.min("label").alias("label"))
-        new = e.join(node_label, "n").groupBy("k").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "k").where(F.col("label") < F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        spread = e.join(node_label, "n").groupBy("k").agg(F.min("label").alias("label"))
+        # Pointer jumping: a key's label is itself a key of the same component,
+        # so taking that key's label too shortens long chains.
+        jumped = (
+            spread.join(spread.select(F.col("k").alias("label"), F.col("label").alias("via")), "label", "left")
+            .select("k", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"))
+        )
+        new = (
+            jumped.join(labels.withColumnRenamed("label", "old"), "k")
+            .withColumn("changed", F.col("label") < F.col("old"))
+            .drop("old")
+            .checkpoint(eager=True)
+        )
+        labels = new.drop("changed")
+        if new.where(F.col("changed")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
