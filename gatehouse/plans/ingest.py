@@ -57,7 +57,7 @@ def load_visit_log(spark: SparkSession, lines: DataFrame, path: str) -> DataFram
 
 
 def load_visit_log_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_visit_log(spark, visit_lines(spark, root), table_path(spark, "visits"))
+    return load_visit_log(spark, visit_lines(spark, root), table_path(spark, "visits", root))
 
 
 LOAD_VISIT_LOG_SQL = rs.LOADED_VISITS_SQL
@@ -90,7 +90,7 @@ def quarantine_bad_lines(spark: SparkSession, lines: DataFrame, path: str) -> Da
 
 
 def quarantine_bad_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_bad_lines(spark, visit_lines(spark, root), table_path(spark, "quarantined_lines"))
+    return quarantine_bad_lines(spark, visit_lines(spark, root), table_path(spark, "quarantined_lines", root))
 
 
 QUARANTINE_BAD_LINES_SQL = (
@@ -242,7 +242,7 @@ def latest_release_upsert(spark: SparkSession, visits: DataFrame, path: str) ->
 
 
 def latest_release_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    table = latest_release_upsert(spark, visit_log(spark, root), table_path(spark, "current_visits"))
+    table = latest_release_upsert(spark, visit_log(spark, root), table_path(spark, "current_visits", root))
     return table.select(*UPSERT_COLUMNS)
 
 
@@ -365,7 +365,7 @@ def read_exported(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_monthly_csv_job(spark: SparkSession, root: str) -> DataFrame:
-    return export_monthly_csv(spark, type_visits(visit_log(spark, root)), table_path(spark, "monthly_csv"))
+    return export_monthly_csv(spark, type_visits(visit_log(spark, root)), table_path(spark, "monthly_csv", root))
 
 
 EXPORT_MONTHLY_CSV_SQL = rs.with_typed(

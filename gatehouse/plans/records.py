@@ -257,7 +257,7 @@ def validate_times(visits: DataFrame, strict: bool = False, quarantine_path: str
 
 
 def strict_time_validation_job(spark: SparkSession, root: str) -> DataFrame:
-    return validate_times(visit_log(spark, root), strict=False, quarantine_path=table_path(spark, "time_quarantine"))
+    return validate_times(visit_log(spark, root), strict=False, quarantine_path=table_path(spark, "time_quarantine", root))
 
 
 STRICT_TIME_VALIDATION_SQL = " UNION ALL ".join(

@@ -8,6 +8,7 @@ a laptop) gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -32,11 +33,17 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="gatehouse-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """A folder under the shared folder for a table a job writes."""
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A folder under the shared folder for a table a job writes.
+
+    With ``source`` (the input the table is derived from) the folder name
+    carries a digest of it, so tables built from different inputs never
+    overwrite each other while one of them is still being read.
+    """
+    if source is not None:
+        name = f"{name}-{hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]}"
     return os.path.join(shared_dir(spark), "tables", name)
