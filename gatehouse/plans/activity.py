@@ -182,7 +182,8 @@ def party_size_per_appointment(typed: DataFrame) -> DataFrame:
     per_appt = typed.where(F.col("uin").isNotNull()).groupBy("uin").agg(F.max("total_people").alias("size"))
     return per_appt.agg(
         F.count(F.lit(1)).alias("appointments"),
-        F.count("size").alias("sized"),
+        # NULL, not 0, when no appointment has a size: every figure but the count is then unknown.
+        F.when(F.count("size") > 0, F.count("size")).alias("sized"),
         F.avg("size").alias("avg_size"),
         F.max("size").alias("max_size"),
         F.min("size").alias("min_size"),
@@ -195,7 +196,7 @@ def party_size_per_appointment_job(spark: SparkSession, root: str) -> DataFrame:
 
 PARTY_SIZE_PER_APPOINTMENT_SQL = rs.with_typed(
     ", a AS (SELECT uin, max(total_people) AS size FROM v WHERE uin IS NOT NULL GROUP BY uin) "
-    "SELECT count(*) AS appointments, count(size) AS sized, avg(size)::DOUBLE AS avg_size, "
+    "SELECT count(*) AS appointments, CASE WHEN count(size) > 0 THEN count(size) END AS sized, avg(size)::DOUBLE AS avg_size, "
     "max(size)::INTEGER AS max_size, min(size)::INTEGER AS min_size FROM a"
 )
 

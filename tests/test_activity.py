@@ -68,3 +68,12 @@ def test_normalized_top_visitors_matches_brute_force(spark, sf001):
 def test_arrival_post_usage(spark, sf001, odd_dir):
     for root in (sf001, odd_dir):
         assert_same_rows(act.arrival_post_usage_job(spark, root), act.ARRIVAL_POST_USAGE_SQL, root)
+
+
+def test_party_size_per_appointment_without_sizes(spark):
+    # Made-up rows for the test: two appointments, no usable party size.
+    df = spark.createDataFrame([("U1", "many"), ("U2", None), ("U2", " 4")], "uin string, total_people string")
+    from gatehouse.sources.visit_files import type_visits
+
+    row = act.party_size_per_appointment(type_visits(df)).collect()[0].asDict()
+    assert row == {"appointments": 2, "sized": None, "avg_size": None, "max_size": None, "min_size": None}
