@@ -56,6 +56,8 @@ def approx_lateness_quantiles(typed: DataFrame, quantiles=QUANTILES, accuracy: i
     s = typed.select(seconds_between("appt_start", "toa").alias("s")).where(F.col("s").isNotNull())
     qs = F.array(*[F.lit(q) for q in quantiles])
     approx = s.agg(F.percentile_approx("s", qs, accuracy).alias("v"))
+    # With no values the sketch is NULL; keep one row per quantile with a NULL value.
+    approx = approx.select(F.coalesce(F.col("v"), F.array_repeat(F.lit(None).cast("long"), len(quantiles))).alias("v"))
     return approx.select(F.explode(F.arrays_zip(qs.alias("q"), F.col("v").alias("value"))).alias("z")).select(
         F.col("z.q").cast("double").alias("q"), F.col("z.value").cast("long").alias("value")
     )

@@ -56,3 +56,12 @@ def test_heavy_hitters(spark, sf001):
             assert k not in got
     for k, v in got.items():
         assert abs(v - exact[k]) <= 0.001 * total
+
+
+def test_quantiles_of_nothing(spark):
+    # Made-up rows for the test: nobody arrived.
+    df = spark.createDataFrame([("7/4/2030 9:00", None)], "appt_start string, toa string")
+    from gatehouse.sources.visit_files import type_visits
+
+    rows = [tuple(r) for r in est.approx_lateness_quantiles(type_visits(df)).collect()]
+    assert rows == [(q, None) for q in est.QUANTILES]
