@@ -70,3 +70,10 @@ def test_replication_scales_every_count(spark, sf0001):
     assert set(once) == set(thrice)
     for k, (item, n) in once.items():
         assert thrice[k] == (item, 3 * n)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf0001):
+    log = visit_log(spark, sf0001)
+    one = sorted(tuple(r) for r in nb.report_suite(log.coalesce(1)).collect())
+    many = sorted(tuple(r) for r in nb.report_suite(log.repartition(7)).collect())
+    assert one == many
