@@ -268,7 +268,7 @@ def _set_id(grouped_cols) -> int:
     return sum((0 if c in grouped_cols else 1) << (len(_SET_COLS) - 1 - i) for i, c in enumerate(_SET_COLS))
 
 
-def question_counts(visits: DataFrame) -> DataFrame:
+def question_counts(visits: DataFrame, summaries: bool = True) -> DataFrame:
     """Every count and summary the questions need, from one scan of the log.
 
     Each row's lateness, booked length and party size and their bins are
@@ -276,7 +276,8 @@ def question_counts(visits: DataFrame) -> DataFrame:
     aggregate in the scan stage, then one shuffle) counts the visitor, host
     and pair groupings, the three bin columns, the visitors of the host of
     interest (a flag column grouped with the visitor keys) and a grand total
-    carrying the three summaries. The grouped counts (one row per group, far
+    carrying the three summaries (``summaries=False`` leaves those out, and
+    their buffers out of every shuffled row). The grouped counts (one row per group, far
     fewer than log rows) are checkpointed once; each question then reads its
     own set (otherwise the optimizer pushes each question's set filter into a
     separate copy of the scan).
@@ -303,24 +304,17 @@ def question_counts(visits: DataFrame) -> DataFrame:
         [_BIN_COLS[0]],
         [_BIN_COLS[1]],
         [_BIN_COLS[2]],
-        [_POTUS_FLAG, *VISITOR_KEYS_FML],
-        [],
     ]
+    aggs = [F.grouping_id().alias("__set"), F.count(F.col("last_name")).alias("__named"), F.count(F.lit(1)).alias("__rows")]
+    if summaries:
+        sets += [[_POTUS_FLAG, *VISITOR_KEYS_FML], []]
+        aggs += [
+            agg
+            for v in ("__late", "__dur", "__party")
+            for agg in (F.avg(v).alias(f"{v}_avg"), F.max(v).alias(f"{v}_max"), F.min(v).alias(f"{v}_min"))
+        ]
     shared_dir(visits.sparkSession)
-    return (
-        binned.groupingSets(sets, *_SET_COLS)
-        .agg(
-            F.grouping_id().alias("__set"),
-            F.count(F.col("last_name")).alias("__named"),
-            F.count(F.lit(1)).alias("__rows"),
-            *[
-                agg
-                for v in ("__late", "__dur", "__party")
-                for agg in (F.avg(v).alias(f"{v}_avg"), F.max(v).alias(f"{v}_max"), F.min(v).alias(f"{v}_min"))
-            ],
-        )
-        .checkpoint(eager=True)
-    )
+    return binned.groupingSets(sets, *_SET_COLS).agg(*aggs).checkpoint(eager=True)
 
 
 def _ranking_from(counts: DataFrame, name: str, keys, extra_filter: Column | None = None, grouped=None) -> DataFrame:
@@ -348,7 +342,7 @@ def report_suite(visits: DataFrame) -> DataFrame:
     text); histograms give their bin number. At most 227 rows. All six come
     from one scan (:func:`question_counts`).
     """
-    counts = question_counts(visits)
+    counts = question_counts(visits, summaries=False)
     parts = [
         _ranking_from(counts, "top_visitors", VISITOR_KEYS),
         _ranking_from(counts, "top_visitees", VISITEE_KEYS),
