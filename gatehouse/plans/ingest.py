@@ -51,9 +51,14 @@ from gatehouse.sources.visit_files import (
 
 def load_visit_log(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Parse raw lines into the typed visit table, write it at ``path`` (replacing
-    any earlier run) and return the table as written."""
-    write_table(parse_visit_lines(lines), path)
-    return spark.read.parquet(path)
+    any earlier run) and return the table as written.
+
+    The table is partitioned by file name, one folder per monthly file, so
+    jobs that look at some files read only their folders.
+    """
+    typed = parse_visit_lines(lines)
+    write_table(typed, path, partition_by=["file_name"])
+    return spark.read.parquet(path).select(*typed.columns)
 
 
 def load_visit_log_job(spark: SparkSession, root: str) -> DataFrame:
