@@ -58,7 +58,7 @@ def load_visit_log(spark: SparkSession, lines: DataFrame, path: str) -> DataFram
     """
     typed = parse_visit_lines(lines)
     write_table(typed, path, partition_by=["file_name"])
-    return spark.read.parquet(path).select(*typed.columns)
+    return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
 
 
 def load_visit_log_job(spark: SparkSession, root: str) -> DataFrame:
