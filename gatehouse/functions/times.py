@@ -171,3 +171,23 @@ def as_instant(ts: Column | str) -> Column:
 def ntz_from_instant(ts: Column | str) -> Column:
     """Back from :func:`as_instant`: the UTC wall clock of an instant as ``timestamp_ntz``."""
     return ntz_from_epoch_seconds(F.unix_seconds(_col(ts)))
+
+
+def strict(text: Column | str, parsed: Column, column_name: str) -> Column:
+    """``parsed``, but fail the query where ``text`` is present and did not parse."""
+    t = _col(text)
+    message = F.concat(F.lit(f"unparseable {column_name}: "), t)
+    return F.when(t.isNotNull() & parsed.isNull(), F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
+
+
+def parse_times(df: DataFrame, appointment_cols=(), arrival_cols=(), strict_mode: bool = False) -> DataFrame:
+    """Parse the given columns in place; with ``strict_mode`` a present but
+    unparseable text fails the job instead of becoming NULL."""
+    out = {}
+    for c in appointment_cols:
+        p = parse_appointment_time(F.col(c))
+        out[c] = strict(F.col(c), p, c) if strict_mode else p
+    for c in arrival_cols:
+        p = parse_arrival_time(F.col(c))
+        out[c] = strict(F.col(c), p, c) if strict_mode else p
+    return df.withColumns(out) if out else df

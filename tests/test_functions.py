@@ -182,3 +182,16 @@ def test_cached_load(spark, golden):
     df = load_visits(spark, d, cache=True)
     assert df.is_cached and df.count() == 3
     df.unpersist()
+
+
+def test_strict_parsing_fails_on_bad_text(spark):
+    from gatehouse.functions.times import parse_times
+
+    good = spark.createDataFrame([("6/1/2022 9:05", "Jun  1 2022  9:05AM"), (None, None)], "appt_start string, toa string")
+    rows = parse_times(good, ["appt_start"], ["toa"], strict_mode=True).collect()
+    assert rows[0]["appt_start"] == D(2022, 6, 1, 9, 5) and rows[1]["toa"] is None
+    bad = spark.createDataFrame([("2/30/2023 10:00", None)], "appt_start string, toa string")
+    with pytest.raises(Exception, match="unparseable appt_start"):
+        parse_times(bad, ["appt_start"], ["toa"], strict_mode=True).collect()
+    lenient = parse_times(bad, ["appt_start"], ["toa"]).collect()
+    assert lenient[0]["appt_start"] is None
