@@ -550,3 +550,27 @@ ARRIVAL_POST_USAGE_SQL = rs.with_typed(
     "SELECT a.post, a.month, count(*) AS arrivals, bool_or(p.post IS NOT NULL) AS known FROM a LEFT JOIN posts p ON a.post = p.post "
     "GROUP BY a.post, a.month"
 )
+
+
+# ---------------------------------------------------------------- host load by hour
+
+
+def host_hourly_load(typed: DataFrame) -> DataFrame:
+    """Per host and clock hour of appointment start: booked visitor rows, rows
+    with a recorded arrival, and the share that arrived."""
+    booked = typed.where(F.col("appt_start").isNotNull())
+    return (
+        booked.groupBy(*VISITEE_KEYS, F.hour("appt_start").cast("int").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("booked"), F.count("toa").alias("arrived"))
+        .withColumn("arrival_rate", F.col("arrived") / F.col("booked"))
+    )
+
+
+def host_hourly_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return host_hourly_load(_typed(spark, root, *VISITEE_KEYS, "appt_start", "toa"))
+
+
+HOST_HOURLY_LOAD_SQL = rs.with_typed(
+    "SELECT visitee_first_name, visitee_last_name, hour(appt_start) AS hour, count(*) AS booked, count(toa) AS arrived, "
+    "count(toa)::DOUBLE / count(*) AS arrival_rate FROM v WHERE appt_start IS NOT NULL GROUP BY ALL"
+)

@@ -16,7 +16,7 @@ broadcast threshold and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -377,3 +377,67 @@ EXPORT_MONTHLY_CSV_SQL = rs.with_typed(
     "SELECT CASE WHEN appt_start IS NULL THEN NULL ELSE strftime(appt_start, '%Y-%m') END AS month, count(*) AS rows FROM v GROUP BY 1"
 )
 
+
+
+# ---------------------------------------------------------------- changes between releases
+
+TRACKED_COLUMNS = ("toa", "total_people", "last_entry", "appt_start", "appt_end", "appt_cancel")
+
+
+def release_changes(visits: DataFrame) -> DataFrame:
+    """Per monthly file and tracked column: how many re-released records changed
+    that column relative to the record's previous release.
+
+    A record is (uin, last_name, first_name, middle_initial), NULL equal to
+    NULL. Versions of a record are ordered by release date (unparseable
+    earliest), then file name; exact repeats inside one file are one version.
+    Only files that re-release at least one record appear.
+    """
+    keys = list(RECORD_KEY)
+    versions = (
+        visits.select(*keys, "source_file", "release_date", *TRACKED_COLUMNS)
+        .distinct()
+        .withColumn("__day", F.coalesce(release_day(F.col("release_date")).cast("long"), F.lit(-(10**9)).cast("long")))
+    )
+    w = Window.partitionBy(*keys).orderBy("__day", "source_file", *TRACKED_COLUMNS)
+    with_prev = versions.select(
+        "source_file",
+        F.lag("source_file").over(w).alias("__prev_file"),
+        *[F.col(c) for c in TRACKED_COLUMNS],
+        *[F.lag(c).over(w).alias(f"__prev_{c}") for c in TRACKED_COLUMNS],
+    ).where(F.col("__prev_file").isNotNull())
+    cells = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), (~F.col(c).eqNullSafe(F.col(f"__prev_{c}"))).alias("changed"))
+            for c in TRACKED_COLUMNS
+        ]
+    )
+    return (
+        with_prev.select("source_file", F.explode(cells).alias("c"))
+        .groupBy("source_file", F.col("c.column_name").alias("column_name"))
+        .agg(F.count(F.lit(1)).alias("rereleased"), F.count_if(F.col("c.changed")).alias("changed"))
+    )
+
+
+def release_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return release_changes(visit_log(spark, root))
+
+
+def _release_changes_sql() -> str:
+    day = "coalesce(CASE WHEN regexp_full_match(release_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(release_date, '%m/%d/%Y') END, TIMESTAMP '1000-01-01')"
+    cols = ", ".join(TRACKED_COLUMNS)
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in TRACKED_COLUMNS)
+    lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in TRACKED_COLUMNS)
+    unions = " UNION ALL ".join(
+        f"SELECT source_file, '{c}' AS column_name, {c} IS DISTINCT FROM p_{c} AS ch FROM x" for c in TRACKED_COLUMNS
+    )
+    return (
+        f"WITH d AS (SELECT DISTINCT uin, last_name, first_name, middle_initial, source_file, release_date, {cols} FROM visit_log), "
+        f"x AS (SELECT *, lag(source_file) OVER w AS pf, {lags} FROM d "
+        f"WINDOW w AS (PARTITION BY uin, last_name, first_name, middle_initial ORDER BY {day}, source_file, {order})), "
+        f"x2 AS (SELECT * FROM x WHERE pf IS NOT NULL), u AS ({unions.replace('FROM x', 'FROM x2')}) "
+        "SELECT source_file, column_name, count(*) AS rereleased, count(*) FILTER (WHERE ch) AS changed FROM u GROUP BY ALL"
+    )
+
+
+RELEASE_CHANGES_SQL = _release_changes_sql()

@@ -77,3 +77,8 @@ def test_party_size_per_appointment_without_sizes(spark):
 
     row = act.party_size_per_appointment(type_visits(df)).collect()[0].asDict()
     assert row == {"appointments": 2, "sized": None, "avg_size": None, "max_size": None, "min_size": None}
+
+
+def test_host_hourly_load(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        assert_same_rows(act.host_hourly_load_job(spark, root), act.HOST_HOURLY_LOAD_SQL, root)

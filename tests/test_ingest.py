@@ -78,3 +78,8 @@ def test_upsert_is_order_free(spark, sf0001):
     assert one_by_one.exceptAll(at_once).count() == 0 and at_once.exceptAll(one_by_one).count() == 0
     again = ingest.merge_release(at_once, log)
     assert again.exceptAll(at_once).count() == 0 and at_once.exceptAll(again).count() == 0
+
+
+def test_release_changes(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        assert_same_rows(ingest.release_changes_job(spark, root), ingest.RELEASE_CHANGES_SQL, root)
