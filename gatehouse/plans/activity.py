@@ -571,6 +571,6 @@ def host_hourly_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 HOST_HOURLY_LOAD_SQL = rs.with_typed(
-    "SELECT visitee_first_name, visitee_last_name, hour(appt_start) AS hour, count(*) AS booked, count(toa) AS arrived, "
+    "SELECT visitee_first_name, visitee_last_name, CAST(hour(appt_start) AS INTEGER) AS hour, count(*) AS booked, count(toa) AS arrived, "
     "count(toa)::DOUBLE / count(*) AS arrival_rate FROM v WHERE appt_start IS NOT NULL GROUP BY ALL"
 )

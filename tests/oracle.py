@@ -11,16 +11,37 @@ import duckdb
 TABLES = ("visit_log", "visit_lines", "gate_scans", "releases", "posts")
 
 
-def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
+# DuckDB result types and the Spark types they stand for.
+SPARK_TYPE = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "DOUBLE": "double",
+    "TIMESTAMP": "timestamp_ntz",
+    "DATE": "date",
+    "BOOLEAN": "boolean",
+}
+
+
+def _connect(root: str):
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(sql)
+    return con
+
+
+def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
+    rel = _connect(root).sql(sql)
     return list(rel.columns), rel.fetchall()
 
 
+def duckdb_types(sql: str, root: str) -> list[str]:
+    rel = _connect(root).sql(sql)
+    return [SPARK_TYPE.get(str(t), str(t)) for t in rel.types]
+
+
 def _norm(v):
     if v is None:
         return (0, "")
@@ -56,6 +77,7 @@ def assert_same_rows(df, sql: str, root: str, ordered: bool = False) -> None:
     cols, expected = duckdb_rows(sql, root)
     got_rows = [tuple(r) for r in df.collect()]
     assert list(df.columns) == cols, (df.columns, cols)
+    assert [t for _, t in df.dtypes] == duckdb_types(sql, root), (df.dtypes, duckdb_types(sql, root))
     assert len(got_rows) == len(expected), (len(got_rows), len(expected))
     if not ordered:
         got_rows = sorted(got_rows, key=lambda r: [_norm(v) for v in r])
