@@ -249,15 +249,6 @@ def _ranking_rows(name: str, ranked: DataFrame, keys) -> DataFrame:
     )
 
 
-def _histogram_rows(name: str, hist: DataFrame) -> DataFrame:
-    return hist.select(
-        F.lit(name).alias("report"),
-        F.col("bin").cast("int").alias("position"),
-        F.col("bin").cast("string").alias("item"),
-        F.col("n"),
-    )
-
-
 _BIN_COLS = ("lateness_bin", "duration_bin", "party_bin")
 _POTUS_FLAG = "__is_host"
 _SET_COLS = (*VISITOR_KEYS, *VISITEE_KEYS, *_BIN_COLS, _POTUS_FLAG)
@@ -276,11 +267,11 @@ def question_counts(visits: DataFrame, summaries: bool = True) -> DataFrame:
     aggregate in the scan stage, then one shuffle) counts the visitor, host
     and pair groupings, the three bin columns, the visitors of the host of
     interest (a flag column grouped with the visitor keys) and a grand total
-    carrying the three summaries (``summaries=False`` leaves those out, and
-    their buffers out of every shuffled row). The grouped counts (one row per group, far
-    fewer than log rows) are checkpointed once; each question then reads its
-    own set (otherwise the optimizer pushes each question's set filter into a
-    separate copy of the scan).
+    carrying the three summaries; ``summaries=False`` leaves those two sets
+    out, and the summary buffers out of every shuffled row. The grouped
+    counts (one row per group, far fewer than log rows) are checkpointed
+    once; each question then reads its own set (otherwise the optimizer
+    pushes each question's set filter into a separate copy of the scan).
     """
     typed = type_visits(visits.select(*VISITOR_KEYS, *VISITEE_KEYS, "appt_start", "appt_end", "toa", "total_people"))
     values = typed.select(
