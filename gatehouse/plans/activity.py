@@ -574,3 +574,60 @@ HOST_HOURLY_LOAD_SQL = rs.with_typed(
     "SELECT visitee_first_name, visitee_last_name, CAST(hour(appt_start) AS INTEGER) AS hour, count(*) AS booked, count(toa) AS arrived, "
     "count(toa)::DOUBLE / count(*) AS arrival_rate FROM v WHERE appt_start IS NOT NULL GROUP BY ALL"
 )
+
+
+# ---------------------------------------------------------------- returning visitors
+
+RETURN_WINDOW_DAYS = 90
+
+
+def visitor_return_rate(typed: DataFrame, days: int = RETURN_WINDOW_DAYS) -> DataFrame:
+    """Per month: visitor appointments, and how many are followed by a later
+    appointment of the same visitor within ``days`` days.
+
+    A visitor is (first, last, middle) with a surname, NULL equal to NULL; its
+    appointments are its distinct appointment numbers dated by their earliest
+    start, counted once per distinct start time. The next later start is found
+    inside a window per (visitor, day), and across days from a window over one
+    summary row per (visitor, day), so one frequent visitor is spread over its
+    days.
+    """
+    visits = (
+        typed.where(F.col("last_name").isNotNull() & F.col("uin").isNotNull())
+        .groupBy(visitor_struct().alias("__v"), "uin")
+        .agg(F.min("appt_start").alias("start"))
+        .where(F.col("start").isNotNull())
+        .select("__v", "start")
+        .distinct()
+        .withColumn("__day", calendar_date("start"))
+    )
+    within = Window.partitionBy("__v", "__day").orderBy("start")
+    nxt = visits.withColumn("__next", F.lead("start").over(within))
+    days_first = visits.groupBy("__v", "__day").agg(F.min("start").alias("__first"))
+    across = Window.partitionBy("__v").orderBy("__day")
+    following = days_first.select("__v", "__day", F.lead("__first").over(across).alias("__next_day_first"))
+    joined = nxt.join(following, ["__v", "__day"], "left")
+    later = F.coalesce(F.col("__next"), F.col("__next_day_first"))
+    returned = later.isNotNull() & (seconds_between(F.col("start"), later) <= days * 86400)
+    return (
+        joined.select(month_text(F.col("start")).alias("month"), returned.alias("__returned"))
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("appointments"), F.count_if(F.col("__returned")).alias("returned"))
+        .withColumn("rate", F.col("returned") / F.col("appointments"))
+    )
+
+
+def visitor_return_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    return visitor_return_rate(_typed(spark, root, *VISITOR_KEYS, "uin", "appt_start"))
+
+
+VISITOR_RETURN_RATE_SQL = rs.with_typed(
+    ", a AS (SELECT first_name, last_name, middle_initial, uin, min(appt_start) AS s FROM v "
+    "WHERE last_name IS NOT NULL AND uin IS NOT NULL GROUP BY ALL HAVING min(appt_start) IS NOT NULL), "
+    "d AS (SELECT DISTINCT first_name, last_name, middle_initial, s FROM a), "
+    "n AS (SELECT *, lead(s) OVER (PARTITION BY first_name, last_name, middle_initial ORDER BY s) AS nx FROM d) "
+    "SELECT strftime(s, '%Y-%m') AS month, count(*) AS appointments, "
+    "count(*) FILTER (WHERE nx IS NOT NULL AND date_diff('second', s, nx) <= 90 * 86400) AS returned, "
+    "(count(*) FILTER (WHERE nx IS NOT NULL AND date_diff('second', s, nx) <= 90 * 86400))::DOUBLE / count(*) AS rate "
+    "FROM n GROUP BY 1"
+)

@@ -82,3 +82,8 @@ def test_party_size_per_appointment_without_sizes(spark):
 def test_host_hourly_load(spark, sf001, odd_dir):
     for root in (sf001, odd_dir):
         assert_same_rows(act.host_hourly_load_job(spark, root), act.HOST_HOURLY_LOAD_SQL, root)
+
+
+def test_visitor_return_rate(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        assert_same_rows(act.visitor_return_rate_job(spark, root), act.VISITOR_RETURN_RATE_SQL, root)
