@@ -41,12 +41,15 @@ def type_visits(df: DataFrame) -> DataFrame:
 
     The five appointment columns and ``toa`` become ``timestamp_ntz`` and
     ``total_people`` an ``int``; other columns are copied unchanged. Unused
-    typed columns cost nothing: Catalyst prunes their expressions.
+    typed columns cost nothing: Catalyst prunes their expressions. Columns
+    that are no longer text are left alone, so a table typed once and
+    written can be passed to any job directly.
     """
-    appointment = [c for c in APPOINTMENT_TIME_COLUMNS if c in df.columns]
-    arrival = [c for c in (ARRIVAL_TIME_COLUMN,) if c in df.columns]
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    appointment = [c for c in APPOINTMENT_TIME_COLUMNS if c in text]
+    arrival = [c for c in (ARRIVAL_TIME_COLUMN,) if c in text]
     out = with_parsed_times(df, appointment, arrival)
-    if PARTY_SIZE_COLUMN in df.columns:
+    if PARTY_SIZE_COLUMN in text:
         out = out.withColumn(PARTY_SIZE_COLUMN, parse_count(F.col(PARTY_SIZE_COLUMN)))
     return out
 

@@ -195,3 +195,12 @@ def test_strict_parsing_fails_on_bad_text(spark):
         parse_times(bad, ["appt_start"], ["toa"], strict_mode=True).collect()
     lenient = parse_times(bad, ["appt_start"], ["toa"]).collect()
     assert lenient[0]["appt_start"] is None
+
+
+def test_typing_twice_changes_nothing(spark, golden):
+    from gatehouse.sources.visit_files import type_visits
+
+    again = type_visits(golden)
+    assert again.dtypes == golden.dtypes
+    assert again.exceptAll(golden).count() == 0
+    assert sorted(nb.report_suite(golden).collect()) == sorted(nb.report_suite(again).collect())
