@@ -7,14 +7,21 @@ partial aggregate, so Python sees each spelling once per task, not each row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
+# Ship this module's functions with the UDF itself, so Python workers need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def fold_name_text(value: str | None) -> str | None:
     """NFKC, trim, collapse white-space runs to one space, full upper case; empty is None."""
     if value is None:
