@@ -74,8 +74,8 @@ def weighted_pagerank(
 
     With uniform teleport and uniform spreading of dangling mass, the
     PageRank vector is proportional to the solution of ``x = d P x + (1-d)/N``
-    (P without dangling columns), so each round is one join and one sum per
-    node, with no global aggregate inside the loop; the result is normalized
+    (P without dangling columns), so each round is two co-partitioned joins
+    and one sum per node, with no global aggregate inside the loop; the result is normalized
     once at the end. The state is checkpointed every ``rounds_per_check``
     rounds, when the L1 change over those rounds is tested against ``tol``.
 
@@ -83,12 +83,21 @@ def weighted_pagerank(
     """
     spark = nodes.sparkSession
     shared_dir(spark)
-    ids = nodes.select("id").distinct().checkpoint(eager=True)
+    # Node ids and transitions are hash-partitioned by node once and kept that
+    # way by the checkpoints, so each round's joins need no shuffle; only the
+    # per-target sum does.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = nodes.select("id").distinct().repartition(parts, "id").checkpoint(eager=True)
     n = ids.count()
     if n == 0:
         return ids.select("id", F.lit(None).cast("double").alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint(eager=True)
+    trans = (
+        edges.join(out_w, "src")
+        .select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+        .repartition(parts, "src")
+        .checkpoint(eager=True)
+    )
     teleport = F.lit((1.0 - damping) / n)
     x = ids.withColumn("x", F.lit(1.0 / n)).checkpoint(eager=True)
     done = 0
