@@ -31,11 +31,17 @@ def bipartite_components(edges: DataFrame, node: str = "node", key: str = "key",
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint(eager=True)
-    labels = e.select("k").distinct().withColumn("label", F.col("k")).checkpoint(eager=True)
+    # The edges are kept twice, hash-partitioned by key and by node (the
+    # checkpoints keep the partitioning), so both joins of a round read
+    # co-partitioned inputs and only the two min aggregates shuffle.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
+    by_key = e.repartition(parts, "k").checkpoint(eager=True)
+    by_node = e.repartition(parts, "n").checkpoint(eager=True)
+    labels = by_key.select("k").distinct().withColumn("label", F.col("k")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        node_label = e.join(labels, "k").groupBy("n").agg(F.min("label").alias("label"))
-        spread = e.join(node_label, "n").groupBy("k").agg(F.min("label").alias("label"))
+        node_label = by_key.join(labels, "k").groupBy("n").agg(F.min("label").alias("label"))
+        spread = by_node.join(node_label, "n").groupBy("k").agg(F.min("label").alias("label"))
         # Pointer jumping: a key's label is itself a key of the same component,
         # so taking that key's label too shortens long chains.
         jumped = (
@@ -53,7 +59,7 @@ def bipartite_components(edges: DataFrame, node: str = "node", key: str = "key",
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    final = e.join(labels, "k").groupBy("n").agg(F.min("label").alias("label"))
+    final = by_key.join(labels, "k").groupBy("n").agg(F.min("label").alias("label"))
     return final.select(F.col("n").alias(node), "label")
 
 
