@@ -13,54 +13,77 @@ from pyspark.sql import functions as F
 
 from gatehouse.session import shared_dir
 
-MAX_ROUNDS = 200
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Connected components of an undirected graph given as ``(a, b)`` links.
 
+    ``a`` and ``b`` are node ids of one orderable type. Returns one row
+    ``(node, component)`` for each node that has a link to another node;
+    ``component`` is the smallest id of its component. Links of a node to
+    itself and links with a NULL end are ignored, repeated links count once.
 
-def bipartite_components(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    Each round rewires the links in two steps: every node hands its smallest
+    neighbour to its larger neighbours, then to its smaller ones. Both keep
+    the components and pull long chains together, so the rounds grow with the
+    logarithm of the longest chain. The loop ends when a round changes
+    nothing, whatever number of rounds that takes. The minima combine before
+    they are shuffled and every join is a plain one, so adaptive execution can
+    split a node that holds a large share of the links.
+    """
+    shared_dir(links.sparkSession)
+    # A link is kept as (hi, lo) with hi > lo.
+    e = (
+        links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"), (F.col(a) != F.col(b)).alias("ok"))
+        .where("ok")
+        .select("hi", "lo")
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    before = _state(e)
+    while True:
+        # Larger neighbours of a node get its smallest neighbour, or the node
+        # itself where that is smaller.
+        least = e.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("to"))
+        e = e.join(least, "lo", "left").select("hi", F.coalesce("to", "lo").alias("lo"))
+        # Smaller neighbours of a node get the smallest of them.
+        least = e.groupBy("hi").agg(F.min("lo").alias("to"), F.max("lo").alias("most"))
+        moving = e.join(least.where(F.col("most") > F.col("to")).select("hi", "to"), "hi").where(F.col("lo") > F.col("to"))
+        e = (
+            least.select("hi", F.col("to").alias("lo"))
+            .unionByName(moving.select(F.col("lo").alias("hi"), F.col("to").alias("lo")))
+            .distinct()
+            .checkpoint(eager=True)
+        )
+        now = _state(e)
+        if now == before:
+            break
+        before = now
+    members = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    roots = e.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    return members.unionByName(roots)
+
+
+def _state(links: DataFrame) -> tuple:
+    """Number and checksum of the links: equal for equal sets of links."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first())
+
+
+def bipartite_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Connected components of a bipartite graph given as ``(node, key)`` edges.
 
     Nodes on the ``node`` side are linked when they share a key. Each
-    component is labelled by its smallest key: keys start as their own label,
-    every round a node takes the smallest label of its keys, a key the
-    smallest label of its nodes and then also the label of its label
-    (pointer jumping), until no label changes. Every step is a join plus a
-    ``min`` aggregate, so a key shared by many nodes (a large tour) is
-    combined partially before the shuffle.
+    component is labelled by its smallest key. A node links its smallest key
+    to each of its others, which leaves a graph of keys alone.
 
     Returns ``(node, label)``.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    # The edges are kept twice, hash-partitioned by key and by node (the
-    # checkpoints keep the partitioning), so both joins of a round read
-    # co-partitioned inputs and only the two min aggregates shuffle.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
-    by_key = e.repartition(parts, "k").checkpoint(eager=True)
-    by_node = e.repartition(parts, "n").checkpoint(eager=True)
-    labels = by_key.select("k").distinct().withColumn("label", F.col("k")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        node_label = by_key.join(labels, "k").groupBy("n").agg(F.min("label").alias("label"))
-        spread = by_node.join(node_label, "n").groupBy("k").agg(F.min("label").alias("label"))
-        # Pointer jumping: a key's label is itself a key of the same component,
-        # so taking that key's label too shortens long chains.
-        jumped = (
-            spread.join(spread.select(F.col("k").alias("label"), F.col("label").alias("via")), "label", "left")
-            .select("k", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"))
-        )
-        new = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "k")
-            .withColumn("changed", F.col("label") < F.col("old"))
-            .drop("old")
-            .checkpoint(eager=True)
-        )
-        labels = new.drop("changed")
-        if new.where(F.col("changed")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    final = by_key.join(labels, "k").groupBy("n").agg(F.min("label").alias("label"))
-    return final.select(F.col("n").alias(node), "label")
+    least = e.groupBy("n").agg(F.min("k").alias("k0"))
+    links = e.join(least, "n").where(F.col("k") != F.col("k0")).select(F.col("k").alias("a"), F.col("k0").alias("b"))
+    found = connected_components(links)
+    return (
+        least.join(found, F.col("k0") == F.col("node"), "left")
+        .select(F.col("n").alias(node), F.coalesce("component", "k0").alias("label"))
+    )
 
 
 def weighted_pagerank(
@@ -122,5 +145,7 @@ def weighted_pagerank(
         change = x.join(before.withColumnRenamed("x", "x0"), "id").agg(F.sum(F.abs(F.col("x") - F.col("x0")))).first()[0]
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"scores still changed by {change} after {max_rounds} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("id", (F.col("x") / F.lit(total)).alias("score"))
