@@ -13,9 +13,12 @@ def documents(spark, texts, **extra):
     return spark.createDataFrame(rows, schema)
 
 
+_LETTERS = str.maketrans("0123456789", "aeioubdgkm")
+
+
 def babble(rng: random.Random, n: int, vocabulary: int = 400) -> str:
     """``n`` invented words."""
-    return " ".join(f"w{rng.randrange(vocabulary):03d}" for _ in range(n))
+    return " ".join("w" + f"{rng.randrange(vocabulary):03d}".translate(_LETTERS) for _ in range(n))
 
 
 def union_find(nodes, links):

@@ -30,7 +30,7 @@ def brute(docs, items):
 def tables(spark):
     rng = random.Random(2)
     items = [(i, babble(rng, n)) for i, n in enumerate([13, 14, 30, 12, 3, 1, 0, 40])]
-    items += [(8, None), (9, "w001 É-x w002, W003!"), (10, items[2][1]), (None, babble(rng, 15))]
+    items += [(8, None), (9, "waae É-x waai, WAAO!"), (10, items[2][1]), (None, babble(rng, 15))]
     passages = [t for _, t in items if t]
     docs = [None, "", "...", "É x", passages[0], passages[2].upper().replace(" ", ", "), babble(rng, 2000, 9000) + " " + passages[2]]
     for _ in range(60):
