@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from gatehouse.schema import HEADER_TITLE, HEADER_UPPER
 
 BYTE_ORDER_MARK = "\ufeff"
-# Marks separating commas while a line is re-split; a control character that
-# does not occur in the text of the files.
+# Marks separating commas while a line is re-split. Where a line holds this
+# character or the escape itself, they are escaped until the line is split.
 FIELD_MARK = "\u001f"
+ESCAPE = "\u001e"
 
 
 def clean_line(text: Column | str) -> Column:
     """Drop a leading byte-order mark and a trailing carriage return."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(F.regexp_replace(t, "^" + BYTE_ORDER_MARK, ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(t, "^" + BYTE_ORDER_MARK, ""), r"\r\z", "")
 
 
 def quote_count(line: Column) -> Column:
@@ -55,11 +56,15 @@ def raw_fields(line: Column) -> Column:
     stays one field.
     """
     closed = F.when(has_unclosed_quote(line), F.concat(line, F.lit('"'))).otherwise(line)
-    pieces = F.split(closed, '"', -1)
+    escaped = F.replace(F.replace(closed, F.lit(ESCAPE), F.lit(ESCAPE + "0")), F.lit(FIELD_MARK), F.lit(ESCAPE + "1"))
+    pieces = F.split(escaped, '"', -1)
     marked = F.transform(
         pieces, lambda x, i: F.when(i % 2 == 0, F.replace(x, F.lit(","), F.lit(FIELD_MARK))).otherwise(x)
     )
-    return F.split(F.array_join(marked, '"'), FIELD_MARK, -1)
+    return F.transform(
+        F.split(F.array_join(marked, '"'), FIELD_MARK, -1),
+        lambda x: F.replace(F.replace(x, F.lit(ESCAPE + "1"), F.lit(FIELD_MARK)), F.lit(ESCAPE + "0"), F.lit(ESCAPE)),
+    )
 
 
 def unquote(field: Column) -> Column:

@@ -10,6 +10,8 @@ than any sketch of them would need to be to meet a 0.1% bound.
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +45,14 @@ def approx_distinct_visitors_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_visitors_per_host(visits: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct visitors per host."""
-    return visits.groupBy(*VISITEE_KEYS).agg(F.approx_count_distinct(_named_visitor(), rsd).cast("double").alias("visitors_estimate"))
+    """Estimated distinct visitors per host.
+
+    The sketch of a host with few visitors stays as small as they are, which
+    matters as most hosts have few.
+    """
+    size = max(4, min(21, ceil(2 * log2(0.833 / rsd))))  # log2 of the registers that give this deviation
+    sketch = F.hll_sketch_agg(F.when(any_present(VISITOR_KEYS), F.xxhash64(visitor_struct())), size)
+    return visits.groupBy(*VISITEE_KEYS).agg(F.hll_sketch_estimate(sketch).cast("double").alias("visitors_estimate"))
 
 
 def approx_visitors_per_host_job(spark: SparkSession, root: str) -> DataFrame:

@@ -276,13 +276,14 @@ def release_lag(visits_typed: DataFrame, manifest: DataFrame) -> DataFrame:
     m = manifest.where(F.col("loaded")).select("file_name", "period")
     period_parts = F.split(F.col("period"), "-")
     period_index = period_parts.getItem(0).cast("int") * 12 + period_parts.getItem(1).cast("int")
-    v = visits_typed.select(
-        F.col("source_file").alias("file_name"), F.lit(1).alias("__row"), month_index(F.col("appt_start")).alias("__mi")
+    # Counted per file and month of start first: the join sees a few rows per file.
+    v = visits_typed.groupBy(F.col("source_file").alias("file_name"), month_index(F.col("appt_start")).alias("__mi")).agg(
+        F.count(F.lit(1)).alias("__rows")
     )
     joined = m.join(v, "file_name", "left").withColumn("__lag", period_index - F.col("__mi"))
     return joined.groupBy("file_name", "period").agg(
-        F.count(F.col("__row")).alias("rows"),
-        F.count_if(F.col("__lag") > 0).alias("late_rows"),
+        F.coalesce(F.sum("__rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("__lag") > 0, F.col("__rows"))), F.lit(0)).alias("late_rows"),
         F.max("__lag").alias("__max"),
     ).select(
         "file_name",

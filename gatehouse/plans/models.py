@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,9 @@ from gatehouse.sources.visit_files import type_visits
 TRAIN_MONTHS = ("2030-07", "2031-03")
 SCORE_MONTHS = ("2031-04", "2031-06")
 CATEGORICAL = ("access_type", "meeting_location", "post", "last_updated_by")
-# Stands in for a missing category value (MLlib needs a non-empty label).
+# Slots that all category values are hashed to.
+CATEGORY_SLOTS = 4096
+# Stands in for a missing category value.
 MISSING_CATEGORY = "(missing)"
 NUMERIC = (
     "cancelled",
@@ -63,10 +65,10 @@ def booking_features(typed: DataFrame) -> DataFrame:
         .withColumn("month", month_text("appt_start"))
         .withColumn("cancelled", F.col("appt_cancel").isNotNull().cast("double"))
         .withColumn("lead_missing", lead.isNull().cast("double"))
-        .withColumn("lead_days", F.coalesce(F.least(F.greatest(lead, F.lit(-30.0)), F.lit(365.0)), F.lit(0.0)))
+        .withColumn("lead_days", F.coalesce(F.signum(lead) * F.log1p(F.abs(lead)), F.lit(0.0)))
         .withColumn("party_missing", F.col("total_people").isNull().cast("double"))
         .withColumn("log_party", F.coalesce(F.log1p(F.col("total_people").cast("double")), F.lit(0.0)))
-        .withColumn("booked_hours", F.coalesce(F.least(F.greatest(booked, F.lit(-24.0)), F.lit(72.0)), F.lit(0.0)))
+        .withColumn("booked_hours", F.coalesce(F.signum(booked) * F.log1p(F.abs(booked)), F.lit(0.0)))
         .withColumn("start_hour", F.hour("appt_start").cast("double"))
         .withColumn("weekday", F.weekday(F.col("appt_start").cast("date")).cast("double"))
         .withColumn("is_potus", (F.coalesce(F.col("visitee_last_name"), F.lit("")) == "POTUS").cast("double"))
@@ -77,11 +79,11 @@ def booking_features(typed: DataFrame) -> DataFrame:
 
 
 def no_show_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in CATEGORICAL]
-    enc = OneHotEncoder(inputCols=[f"{c}__idx" for c in CATEGORICAL], outputCols=[f"{c}__vec" for c in CATEGORICAL], handleInvalid="keep")
-    asm = VectorAssembler(inputCols=[f"{c}__vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
+    # Hashed categories need no list of all their values.
+    hashed = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="categories", numFeatures=CATEGORY_SLOTS)
+    asm = VectorAssembler(inputCols=["categories", *NUMERIC], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*idx, enc, asm, lr])
+    return Pipeline(stages=[hashed, asm, lr])
 
 
 def no_show_model(typed: DataFrame) -> DataFrame:
@@ -130,7 +132,12 @@ def visit_anomaly_flags(visits: DataFrame, scans: DataFrame) -> DataFrame:
     )
     arrivals = typed.select("badge_number", "toa").where(F.col("badge_number").isNotNull() & F.col("toa").isNotNull())
     matched = match_arrivals(arrivals, scans).select("badge_number", "toa", F.col("scan_id").alias("__scan"))
-    rows = typed.join(listed, "uin", "left").join(matched, ["badge_number", "toa"], "left")
+    # Rows without a badge or an arrival can't match a scan, so they stay out of that join.
+    rows = typed.join(listed, "uin", "left")
+    scannable = F.col("badge_number").isNotNull() & F.col("toa").isNotNull()
+    rows = rows.where(scannable).join(matched, ["badge_number", "toa"], "left").unionByName(
+        rows.where(~scannable).withColumn("__scan", F.lit(None).cast("long"))
+    )
     stay = seconds_between("toa", "tod_t")
     booked = seconds_between("appt_start", "appt_end")
     late = seconds_between("appt_start", "toa")

@@ -37,7 +37,8 @@ def run_visit_ingest(spark: SparkSession, lines: DataFrame, out: str, checkpoint
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        typed = parse_visit_lines(batch)
+        # A file delivered twice in one batch counts once, like one that comes again later.
+        typed = parse_visit_lines(batch).dropDuplicates(["file_name", "line_no"])
         earlier = read_batches(session, out)
         if earlier is not None:
             loaded = earlier.where(F.col(BATCH_COL) != batch_id).select("file_name").distinct()
