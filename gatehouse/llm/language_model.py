@@ -33,12 +33,10 @@ from gatehouse.sources.tables import read_table
 CLASSES, WIDTH, HIDDEN, TAILS = 32, 64, 16, 64
 #: Words whose counts are broadcast.
 FREQUENT = 200_000
-#: One in so many training documents gives gradient steps; all of them give counts.
-STEP_EVERY = 8
 #: Documents that the start of the network is learned from.
 START_ROWS = 1_000
 #: Documents whose sequences are trained on side by side, and the step size.
-SIDE_BY_SIDE, RATE = 200, 0.05
+SIDE_BY_SIDE, RATE = 500, 0.05
 #: Different words that a task holds before it hands its counts on.
 HELD_WORDS = 300_000
 #: The end of a document, counted as a word. No word holds white space.
@@ -83,7 +81,7 @@ class Model:
         self.total, self.distinct = total, distinct
         self.counts = dict(frequent)
         own = [END] + [w for w, _ in frequent if w != END][: CLASSES * WIDTH - TAILS - 1]
-        self.entries = {w: i for i, w in enumerate(own)}
+        self.entries = {w: tail_entry(w) for w in self.counts} | {w: i for i, w in enumerate(own)}
         # Tokens and different words of each tail entry, without the words that have an entry of their own.
         self.tails = {e: list(by_tail.get(e, (0, 0))) for e in range(CLASSES * WIDTH - TAILS, CLASSES * WIDTH)}
         for w in own:
@@ -93,7 +91,7 @@ class Model:
                 tail[1] -= 1
         self.network = GatedNetwork(CLASSES, WIDTH, HIDDEN)
         start = np.zeros(CLASSES * WIDTH)
-        for w, i in self.entries.items():
+        for i, w in enumerate(own):
             start[i] = self.counts.get(w, 0)
         for e, (tokens, _) in self.tails.items():
             start[e] = tokens
@@ -150,9 +148,8 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     if END not in dict(frequent):  # more frequent words than documents
         frequent += [(END, r["c"]) for r in counts.where(F.col("word") == F.lit(END)).collect()]
     model = Model(frequent, by_tail, sum(t for t, _ in by_tail.values()), sum(d for _, d in by_tail.values()))
-    chosen = texts.select(F.col(texts.columns[0]).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(STEP_EVERY)) == 0)
-    # The start: one task, few documents. Then all tasks from there, and their mean.
-    for rows in (chosen.limit(START_ROWS).coalesce(1), chosen):
+    # The start: one task, few documents. Then all tasks from there, over all documents, and their mean.
+    for rows in (texts.limit(START_ROWS).coalesce(1), texts):
         _train(model, rows)
     return model, counts
 

@@ -32,6 +32,11 @@ def _log_softmax(logits: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nda
     return chosen - np.log(total), logits
 
 
+def _flat(steps: np.ndarray, live: list[int]) -> np.ndarray:
+    """The entries of the live lanes, step after step."""
+    return np.concatenate([steps[t, :n] for t, n in enumerate(live)])
+
+
 class GatedNetwork:
     """Parameters: an input row per entry, the recurrence, and the two softmaxes. Entry 0 starts every sequence."""
 
@@ -75,21 +80,25 @@ class GatedNetwork:
             yield inputs, targets, live, h, order[:n]
             last = targets[-1]
 
-    def _run(self, inputs: np.ndarray, live: list[int], h: np.ndarray, keep: bool) -> tuple[np.ndarray, list]:
-        """States after each step, one row per live lane and step; ``h`` is moved on in place."""
-        k, state, kept, out = h.shape[1], self.p["state"], [], []
-        for t, n in enumerate(live):
-            x, before = self.p["inputs"][inputs[t, :n]], h[:n].copy() if keep else h[:n]
-            a = before @ state
-            gates = _sigmoid(x[:, : 2 * k] + a[:, : 2 * k])
-            z, r = gates[:, :k], gates[:, k:]
-            new = np.tanh(x[:, 2 * k :] + r * a[:, 2 * k :])
-            after = new + z * (before - new)
-            if keep:
-                kept.append((before, a[:, 2 * k :], z, r, new))
-            h[:n] = after
-            out.append(after)
-        return np.concatenate(out), kept
+    def _run(self, inputs: np.ndarray, live: list[int], h: np.ndarray) -> tuple[np.ndarray, ...]:
+        """States after each step, one row per step and live lane; ``h`` is moved on in place.
+
+        Also returned, row by row: the state before the step, its share in the
+        candidate, and both gates with the candidate.
+        """
+        k, state = h.shape[1], self.p["state"]
+        x = self.p["inputs"][inputs]
+        after, before, share = (np.empty((len(x), k), np.float32) for _ in range(3))
+        end = 0
+        for n in live:
+            rows = slice(end, end := end + n)
+            a, now = h[:n] @ state, x[rows]
+            now[:, : 2 * k] = _sigmoid(now[:, : 2 * k] + a[:, : 2 * k])
+            z, r, new = now[:, :k], now[:, k : 2 * k], now[:, 2 * k :]
+            new[:] = np.tanh(new + r * a[:, 2 * k :])
+            before[rows], share[rows] = h[:n], a[:, 2 * k :]
+            h[:n] = after[rows] = new + z * (h[:n] - new)
+        return after, before, share, x
 
     def _predict(self, states: np.ndarray, targets: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None, dict]:
         """Log probabilities of the targets; with ``learn`` also the gradients by state and parameter."""
@@ -119,34 +128,36 @@ class GatedNetwork:
         """Natural log probability of each whole sequence."""
         total = np.zeros(len(sequences))
         for inputs, targets, live, h, lanes in self._windows(sequences):
-            states, _ = self._run(inputs, live, h, keep=False)
-            flat = np.concatenate([targets[t, :n] for t, n in enumerate(live)])
+            states = self._run(_flat(inputs, live), live, h)[0]
+            flat = _flat(targets, live)
             logp, _, _ = self._predict(states, flat, learn=False)
             total += np.bincount(np.concatenate([lanes[:n] for n in live]), logp, len(total))
         return total
 
     def learn(self, sequences: Sequence[np.ndarray], rate: float) -> None:
         """One pass of gradient steps, one for each window."""
-        k = self.p["state"].shape[0]
+        k, state = self.p["state"].shape[0], self.p["state"]
         for inputs, targets, live, h, _ in self._windows(sequences):
-            states, kept = self._run(inputs, live, h, keep=True)
-            flat = np.concatenate([targets[t, :n] for t, n in enumerate(live)])
-            _, back, grads = self._predict(states, flat, learn=True)
-            grads["state"] = np.zeros_like(self.p["state"])
-            edges, dh, rows = np.cumsum([0, *live]), np.zeros((live[0], k), np.float32), []
-            for t in range(len(live) - 1, -1, -1):
-                n, (before, a, z, r, new) = live[t], kept[t]
-                d = dh[:n] + back[edges[t] : edges[t + 1], :k]
-                dn = d * (1 - z) * (1 - new * new)
-                dz, dr = d * (before - new) * z * (1 - z), dn * a * r * (1 - r)
-                da = np.concatenate([dz, dr, dn * r], axis=1)
-                grads["state"] += before.T @ da
-                dh[:n] = d * z + da @ self.p["state"].T
-                rows.append(np.concatenate([dz, dr, dn], axis=1))
-            used = np.concatenate([inputs[t, :n] for t, n in enumerate(live)])
+            used = _flat(inputs, live)
+            states, before, share, x = self._run(used, live, h)
+            _, back, grads = self._predict(states, _flat(targets, live), learn=True)
+            z, r, new = x[:, :k], x[:, k : 2 * k], x[:, 2 * k :]
+            # What a change of the state after a step does to the candidate and, by way of it or not, to the gates.
+            to_new, to_z, to_r = (1 - z) * (1 - new * new), (before - new) * z * (1 - z), share * r * (1 - r)
+            by_state, by_new = np.empty_like(x), np.empty_like(before)
+            dh, start = np.zeros((live[0], k), np.float32), len(x)
+            for n in reversed(live):
+                rows = slice(start := start - n, start + n)
+                d = dh[:n] + back[rows, :k]
+                dn = by_new[rows] = d * to_new[rows]
+                g = by_state[rows]
+                g[:, :k], g[:, k : 2 * k], g[:, 2 * k :] = d * to_z[rows], dn * to_r[rows], dn * r[rows]
+                dh[:n] = d * z[rows] + g @ state.T
+            grads["state"] = before.T @ by_state
+            by_input = np.concatenate([by_state[:, : 2 * k], by_new], axis=1)
             order = np.argsort(used, kind="stable")
             found, first = np.unique(used[order], return_index=True)
-            self._step("inputs", np.add.reduceat(np.concatenate(rows[::-1])[order], first), rate, found)
+            self._step("inputs", np.add.reduceat(by_input[order], first), rate, found)
             for name, g in grads.items():
                 self._step(name, g, rate)
 
