@@ -50,7 +50,6 @@ def texts():
 
 def test_counts_and_base_score_equal_their_definition_and_the_model_is_better(spark, monkeypatch):
     monkeypatch.setattr(lm, "FREQUENT", 70)  # so that some words are looked up by the join
-    monkeypatch.setattr(lm, "STEP_EVERY", 1)
     rows = [*texts(), None, "", "never seen words", "ZAAA\tzaaa  zaaa\n"]
     train, docs = rows[:300], documents(spark, rows, word="x", c=1, row=2)
     model, counts = lm.fit(docs.where("doc_id < 300").select("text"))
