@@ -35,8 +35,8 @@ CLASSES, WIDTH, HIDDEN, TAILS = 32, 64, 16, 64
 FREQUENT = 200_000
 #: Documents that the start of the network is learned from.
 START_ROWS = 1_000
-#: Documents whose sequences are trained on side by side, and the step size.
-SIDE_BY_SIDE, RATE = 500, 0.05
+#: Tokens that a task holds before it trains on them, and the step size.
+HELD_TOKENS, RATE = 1_000_000, 0.05
 #: Different words that a task holds before it hands its counts on.
 HELD_WORDS = 300_000
 #: The end of a document, counted as a word. No word holds white space.
@@ -104,15 +104,14 @@ class Model:
 
     def learn(self, texts: Iterator[str | None]) -> int:
         """Gradient steps over ``texts``; returns the tokens seen."""
-        held, seen = [], 0
+        held, seen, trained = [], 0, 0
         for text in texts:
             held.append(self.encode(words(text)))
             seen += len(held[-1])
-            if len(held) == SIDE_BY_SIDE:
+            if seen - trained >= HELD_TOKENS:
                 self.network.learn(held, RATE)
-                held = []
-        if held:
-            self.network.learn(held, RATE)
+                held, trained = [], seen
+        self.network.learn(held, RATE)
         return seen
 
     def parts(self, texts: list[str | None]) -> tuple:

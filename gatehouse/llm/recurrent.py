@@ -2,19 +2,20 @@
 
 Entries stand in classes of equal size. The output is factored: first the
 class, then the entry within its class, so a prediction costs two short
-softmaxes instead of one over all entries. Sequences of different lengths run
-side by side in windows; a sequence's state is carried from each window to the
-next, and gradients are cut at the window's start.
+softmaxes instead of one over all entries. Sequences run side by side in lanes
+of about equal length, one after the other within a lane; a sequence's state is
+carried from each window to the next, and gradients are cut at the window's start.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-#: Steps in a window.
-WINDOW = 32
+#: Steps in a window, and sequences that run side by side.
+WINDOW, LANES = 32, 128
 _TINY = 1e-8
 
 
@@ -32,11 +33,6 @@ def _log_softmax(logits: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nda
     return chosen - np.log(total), logits
 
 
-def _flat(steps: np.ndarray, live: list[int]) -> np.ndarray:
-    """The entries of the live lanes, step after step."""
-    return np.concatenate([steps[t, :n] for t, n in enumerate(live)])
-
-
 class GatedNetwork:
     """Parameters: an input row per entry, the recurrence, and the two softmaxes. Entry 0 starts every sequence."""
 
@@ -62,25 +58,41 @@ class GatedNetwork:
         self.p["entry"][:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
 
     def _windows(self, sequences: Sequence[np.ndarray]) -> Iterator[tuple]:
-        """``(inputs, targets, lanes, states)`` for each window; lanes are sorted so that running ones come first."""
-        order = np.argsort([-len(s) for s in sequences], kind="stable")
-        lengths = np.array([len(sequences[i]) for i in order])
-        h = np.zeros((len(order), self.p["state"].shape[0]), np.float32)
-        last = np.zeros(len(order), np.int64)
-        for at in range(0, int(lengths[0]) if len(lengths) else 0, WINDOW):
-            n = int(np.searchsorted(-lengths, -at))  # sequences longer than `at`
+        """``(inputs, targets, owners, on, live, states)`` for each window.
+
+        The first four have one value per step and live lane, step after step:
+        the entry before, the entry, the number of its sequence, and 1 where
+        the sequence goes on or 0 where it starts. ``live`` is the number of lanes in each step; the longest lanes come first.
+        """
+        lanes = [(0, i, []) for i in range(LANES)]
+        for i in sorted(range(len(sequences)), key=lambda i: -len(sequences[i])):
+            length, number, held = lanes[0]
+            held.append(i)
+            heapq.heapreplace(lanes, (length + len(sequences[i]), number, held))
+        lanes = sorted((lane for lane in lanes if lane[0]), key=lambda lane: -lane[0])
+        lengths = np.array([length for length, _, _ in lanes])
+        targets = [np.concatenate([sequences[i] for i in held]) for _, _, held in lanes]
+        owners = [np.repeat(held, [len(sequences[i]) for i in held]) for _, _, held in lanes]
+        h = np.zeros((len(lanes), self.p["state"].shape[0]), np.float32)
+        last = np.zeros((2, len(lanes)), np.int64)
+        last[1] = -1
+        for at in range(0, int(lengths.max(initial=0)), WINDOW):
+            n = int((lengths > at).sum())
             steps = min(WINDOW, int(lengths[0]) - at)
-            targets = np.full((steps, n), -1)
+            block = np.full((2, steps + 1, n), -1)
+            block[:, 0] = last[:, :n]
             for lane in range(n):
-                part = sequences[order[lane]][at : at + WINDOW]
-                targets[: len(part), lane] = part
-            inputs = np.vstack([last[None, :n], targets[:-1]])
+                end = min(steps, int(lengths[lane]) - at)
+                block[0, 1 : end + 1, lane] = targets[lane][at : at + end]
+                block[1, 1 : end + 1, lane] = owners[lane][at : at + end]
+            used = block[0, 1:] >= 0
+            on = block[1, 1:] == block[1, :-1]
+            inputs = np.where(on, block[0, :-1], 0)
             h = h[:n]
-            live = [int((targets[t] >= 0).sum()) for t in range(steps)]
-            yield inputs, targets, live, h, order[:n]
-            last = targets[-1]
+            yield inputs[used], block[0, 1:][used], block[1, 1:][used], on[used].astype(np.float32), used.sum(axis=1).tolist(), h
+            last = block[:, -1]
 
-    def _run(self, inputs: np.ndarray, live: list[int], h: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _run(self, inputs: np.ndarray, on: np.ndarray, live: list[int], h: np.ndarray) -> tuple[np.ndarray, ...]:
         """States after each step, one row per step and live lane; ``h`` is moved on in place.
 
         Also returned, row by row: the state before the step, its share in the
@@ -92,6 +104,7 @@ class GatedNetwork:
         end = 0
         for n in live:
             rows = slice(end, end := end + n)
+            h[:n] *= on[rows, None]
             a, now = h[:n] @ state, x[rows]
             now[:, : 2 * k] = _sigmoid(now[:, : 2 * k] + a[:, : 2 * k])
             z, r, new = now[:, :k], now[:, k : 2 * k], now[:, 2 * k :]
@@ -127,20 +140,17 @@ class GatedNetwork:
     def log_probabilities(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
         """Natural log probability of each whole sequence."""
         total = np.zeros(len(sequences))
-        for inputs, targets, live, h, lanes in self._windows(sequences):
-            states = self._run(_flat(inputs, live), live, h)[0]
-            flat = _flat(targets, live)
-            logp, _, _ = self._predict(states, flat, learn=False)
-            total += np.bincount(np.concatenate([lanes[:n] for n in live]), logp, len(total))
+        for inputs, targets, owners, on, live, h in self._windows(sequences):
+            states = self._run(inputs, on, live, h)[0]
+            total += np.bincount(owners, self._predict(states, targets, learn=False)[0], len(total))
         return total
 
     def learn(self, sequences: Sequence[np.ndarray], rate: float) -> None:
         """One pass of gradient steps, one for each window."""
         k, state = self.p["state"].shape[0], self.p["state"]
-        for inputs, targets, live, h, _ in self._windows(sequences):
-            used = _flat(inputs, live)
-            states, before, share, x = self._run(used, live, h)
-            _, back, grads = self._predict(states, _flat(targets, live), learn=True)
+        for used, targets, _, on, live, h in self._windows(sequences):
+            states, before, share, x = self._run(used, on, live, h)
+            _, back, grads = self._predict(states, targets, learn=True)
             z, r, new = x[:, :k], x[:, k : 2 * k], x[:, 2 * k :]
             # What a change of the state after a step does to the candidate and, by way of it or not, to the gates.
             to_new, to_z, to_r = (1 - z) * (1 - new * new), (before - new) * z * (1 - z), share * r * (1 - r)
@@ -152,7 +162,7 @@ class GatedNetwork:
                 dn = by_new[rows] = d * to_new[rows]
                 g = by_state[rows]
                 g[:, :k], g[:, k : 2 * k], g[:, 2 * k :] = d * to_z[rows], dn * to_r[rows], dn * r[rows]
-                dh[:n] = d * z[rows] + g @ state.T
+                dh[:n] = (d * z[rows] + g @ state.T) * on[rows, None]
             grads["state"] = before.T @ by_state
             by_input = np.concatenate([by_state[:, : 2 * k], by_new], axis=1)
             order = np.argsort(used, kind="stable")
