@@ -355,11 +355,10 @@ def report_suite_scaled(visits: DataFrame, factors=SUITE_FACTORS) -> DataFrame:
     Each copied table is checked to hold exactly ``f`` times the rows before
     its reports are built; a mismatch fails the job.
     """
-    base = visits.select(*VISITOR_KEYS, *VISITEE_KEYS, "appt_start", "appt_end", "toa", "total_people")
     out = []
     for f in factors:
-        copied = replicate(base, f)
-        check_replicated(base, copied, f)
+        copied = replicate(visits, f)
+        check_replicated(visits, copied, f)
         out.append(report_suite(copied).select(F.lit(f).cast("int").alias("factor"), "*"))
     return reduce(DataFrame.unionByName, out)
 
