@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,10 @@ CLASSES, WIDTH, HIDDEN, TAILS = 32, 64, 16, 64
 FREQUENT = 200_000
 #: Documents that the start of the network is learned from.
 START_ROWS = 1_000
-#: Tokens that a task holds before it trains on them, and the step size.
-HELD_TOKENS, RATE = 1_000_000, 0.05
+#: Tokens that a task holds before the network runs over them, and the step size.
+HELD_TOKENS, RATE = 2_000_000, 0.05
+#: Rows that a task returns at once.
+HANDED_ON = 1_000
 #: Different words that a task holds before it hands its counts on.
 HELD_WORDS = 300_000
 #: The end of a document, counted as a word. No word holds white space.
@@ -79,34 +82,50 @@ class Model:
 
     def __init__(self, frequent: list[tuple[bytes, int]], by_tail: dict[int, tuple[int, int]], total: int, distinct: int):
         self.total, self.distinct = total, distinct
-        self.counts = dict(frequent)
+        counts = dict(frequent)
         own = [END] + [w for w, _ in frequent if w != END][: CLASSES * WIDTH - TAILS - 1]
-        self.entries = {w: tail_entry(w) for w in self.counts} | {w: i for i, w in enumerate(own)}
+        entries = {w: tail_entry(w) for w in counts} | {w: i for i, w in enumerate(own)}
         # Tokens and different words of each tail entry, without the words that have an entry of their own.
         self.tails = {e: list(by_tail.get(e, (0, 0))) for e in range(CLASSES * WIDTH - TAILS, CLASSES * WIDTH)}
         for w in own:
-            if w in self.counts:
+            if w in counts:
                 tail = self.tails[tail_entry(w)]
-                tail[0] -= self.counts[w]
+                tail[0] -= counts[w]
                 tail[1] -= 1
         self.network = GatedNetwork(CLASSES, WIDTH, HIDDEN)
         start = np.zeros(CLASSES * WIDTH)
         for i, w in enumerate(own):
-            start[i] = self.counts.get(w, 0)
+            start[i] = counts.get(w, 0)
         for e, (tokens, _) in self.tails.items():
             start[e] = tokens
         self.network.start_from(start)
-
-    def encode(self, found: list[bytes]) -> np.ndarray:
-        """The entries of a document's words and its end."""
-        entries = self.entries
-        return np.array([entries[w] if w in entries else tail_entry(w) for w in found] + [0])
+        # By place of a word, and last for words without one: its entry, and what its count adds to the
+        # base score and, as its share of a tail entry, to the model's score.
+        self.places = {w: i for i, w in enumerate(counts)}
+        self.entries = np.array([*(entries[w] for w in counts), 0], np.int16)
+        self.base = np.log10(np.array([*counts.values(), 0], float) + 1)
+        self.share = np.where(self.entries >= CLASSES * WIDTH - TAILS, self.base, 0)
+        self.spread = np.zeros(CLASSES * WIDTH)
+        for e, (tokens, different) in self.tails.items():
+            self.spread[e] = np.log10(tokens + different + 1)
+
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Places and entries of a document's words and its end, and the words without a place."""
+        found = words(text)
+        found.append(END)
+        places = np.fromiter(map(self.places.get, found, repeat(-1)), np.int32, len(found))
+        entries = self.entries[places]
+        entries[-1] = 0
+        missing = np.flatnonzero(places[:-1] < 0)
+        rare = [found[i] for i in missing.tolist()]
+        entries[missing] = [*map(tail_entry, rare)]
+        return places, entries, rare
 
     def learn(self, texts: Iterator[str | None]) -> int:
         """Gradient steps over ``texts``; returns the tokens seen."""
         held, seen, trained = [], 0, 0
         for text in texts:
-            held.append(self.encode(words(text)))
+            held.append(self.encode(text)[1])
             seen += len(held[-1])
             if seen - trained >= HELD_TOKENS:
                 self.network.learn(held, RATE)
@@ -114,26 +133,25 @@ class Model:
         self.network.learn(held, RATE)
         return seen
 
-    def parts(self, texts: list[str | None]) -> tuple:
+    def parts(self, texts: Iterator[str | None]) -> Iterator[tuple]:
         """For each text: tokens, known ones, sums of log10 for base and score without the rare words, and these words."""
-        base, known, score, rare, lengths = [], [], [], [], []
-        sequences, get = [], self.counts.get
-        spread = {e: np.log10(t + d + 1) for e, (t, d) in self.tails.items()}
+
+        def hand_on() -> Iterator[tuple]:
+            scores = self.network.log_probabilities([entries for *_, entries in held]) / np.log(10)
+            for (n, known, base, share, rare, _), score in zip(held, scores.tolist()):
+                yield n, known, base, share + score, rare
+            held.clear()
+
+        held, waiting = [], 0
         for text in texts:
-            found = words(text)
-            found_counts = [*map(get, found), get(END)]
-            rare.append([w for w, c in zip(found, found_counts) if c is None])
-            have = np.array([c for c in found_counts if c is not None], float)
-            ids = self.encode(found)
-            sequences.append(ids)
-            # A word of a tail entry has its count's share of it.
-            tail = [c for c, e in zip(found_counts, ids) if e >= CLASSES * WIDTH - TAILS and c is not None]
-            tails, times = np.unique(ids[ids >= CLASSES * WIDTH - TAILS], return_counts=True)
-            lengths.append(len(ids))
-            known.append(len(have))
-            base.append(np.log10(have + 1).sum())
-            score.append(np.log10(np.array(tail, float) + 1).sum() - sum(spread[e] * n for e, n in zip(tails.tolist(), times.tolist())))
-        return lengths, known, base, np.array(score) + self.network.log_probabilities(sequences) / np.log(10), rare
+            places, entries, rare = self.encode(text)
+            share = self.share[places].sum() - self.spread[entries].sum()
+            held.append((len(places), int((places >= 0).sum()), self.base[places].sum(), share, rare, entries))
+            waiting += len(places)
+            if waiting >= HELD_TOKENS:
+                yield from hand_on()
+                waiting = 0
+        yield from hand_on()
 
 
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
@@ -143,7 +161,7 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     counts = count_words(texts).checkpoint(eager=True)
     tail = F.crc32(F.substring("word", 1, 2)) % TAILS + (CLASSES * WIDTH - TAILS)
     by_tail = {r["e"]: (r["t"], r["d"]) for r in counts.groupBy(tail.alias("e")).agg(F.sum("c").alias("t"), F.count(F.lit(1)).alias("d")).collect()}
-    frequent = [(bytes(r["word"]), r["c"]) for r in counts.orderBy(F.desc("c"), "word").limit(FREQUENT).collect()]
+    frequent = sorted(((bytes(r["word"]), r["c"]) for r in _most_frequent(counts).collect()), key=lambda x: (-x[1], x[0]))
     if END not in dict(frequent):  # more frequent words than documents
         frequent += [(END, r["c"]) for r in counts.where(F.col("word") == F.lit(END)).collect()]
     model = Model(frequent, by_tail, sum(t for t, _ in by_tail.values()), sum(d for _, d in by_tail.values()))
@@ -153,6 +171,23 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     return model, counts
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The words from a count upwards that at most ``FREQUENT`` words reach.
+
+    Words are first tallied by the size of their count, in eighths of a power
+    of two, so that only the words asked for come to the driver.
+    """
+    level = F.floor(F.log2("c") * 8)
+    sizes = {r["level"]: r["n"] for r in counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    taken, least = 0, max(sizes, default=0) + 1
+    for at in sorted(sizes, reverse=True):
+        taken += sizes[at]
+        if taken > FREQUENT:
+            break
+        least = at
+    return counts.where(level >= least)
+
+
 def _train(model: Model, rows: DataFrame) -> None:
     """Train a copy of the network in every task of ``rows`` and take over their mean, weighted by tokens."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
@@ -188,9 +223,17 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, id_col: str =
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            found = shared.value.parts(part.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int64()), *(pa.array(c, t) for c, t in zip(found, kinds[1:]))], names)
+        ids: deque = deque()
+
+        def texts() -> Iterator[str | None]:
+            for part in slices(batches):
+                ids.extend(part.column(0).to_pylist())
+                yield from part.column(1).to_pylist()
+
+        found = shared.value.parts(texts())
+        while rows := list(islice(found, HANDED_ON)):
+            columns = zip(*((ids.popleft(), *row) for row in rows))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
     schema = "id long, n_tokens long, n_known long, base double, score double, rare array<binary>"
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
