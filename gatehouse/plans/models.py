@@ -24,7 +24,7 @@ from gatehouse.functions.names import fold_name
 from gatehouse.functions.times import month_text, parse_arrival_time, seconds_between
 from gatehouse.operators.graph import bipartite_components
 from gatehouse.plans.activity import visitor_struct
-from gatehouse.plans.gates import dedupe_scans, match_arrivals
+from gatehouse.plans.gates import dedupe_scans, direction, match_arrivals
 from gatehouse.schema import VISITOR_KEYS
 from gatehouse.sources.tables import gate_scans, visit_log
 from gatehouse.sources.visit_files import type_visits
@@ -119,10 +119,11 @@ def visit_anomaly_flags(visits: DataFrame, scans: DataFrame) -> DataFrame:
     """One row per visit row and rule that fires, with a short detail value.
 
     Rules: departure not after arrival; on site over a day; booked end before
-    start; booked for over a week; party size 0 or over 250; stated party size
-    different from the distinct visitors listed under the appointment; arrival
-    over four hours from the booked start; a badge arrival with no entry scan
-    of that badge within two hours.
+    start; booked for over a week; party size 0 or over 250; more distinct
+    visitors listed under the appointment than its stated party size; arrival
+    over four hours from the booked start; a badge that was read on the way out
+    on the day of arrival, but not on the way in within two hours of it. Fewer
+    visitors than stated and badges that were not read at all are usual.
     """
     typed = type_visits(visits).withColumn("tod_t", parse_arrival_time("tod"))
     listed = (
@@ -135,9 +136,14 @@ def visit_anomaly_flags(visits: DataFrame, scans: DataFrame) -> DataFrame:
     # Rows without a badge or an arrival can't match a scan, so they stay out of that join.
     rows = typed.join(listed, "uin", "left")
     scannable = F.col("badge_number").isNotNull() & F.col("toa").isNotNull()
-    rows = rows.where(scannable).join(matched, ["badge_number", "toa"], "left").unionByName(
-        rows.where(~scannable).withColumn("__scan", F.lit(None).cast("long"))
+    left = (
+        dedupe_scans(scans)
+        .where(direction(F.col("direction")) == "OUT")
+        .select("badge_number", F.col("scanned_at").cast("date").alias("__day"), F.lit(True).alias("__left"))
+        .distinct()
     )
+    seen = rows.where(scannable).join(matched, ["badge_number", "toa"], "left").withColumn("__day", F.col("toa").cast("date"))
+    rows = seen.join(left, ["badge_number", "__day"], "left").drop("__day").unionByName(rows.where(~scannable), allowMissingColumns=True)
     stay = seconds_between("toa", "tod_t")
     booked = seconds_between("appt_start", "appt_end")
     late = seconds_between("appt_start", "toa")
@@ -149,12 +155,12 @@ def visit_anomaly_flags(visits: DataFrame, scans: DataFrame) -> DataFrame:
         _flag("party_size_zero", F.col("total_people") == 0, F.col("total_people")),
         _flag("party_size_over_limit", F.col("total_people") > MAX_PARTY, F.col("total_people")),
         _flag(
-            "party_size_differs_from_listed",
-            F.col("__stated").isNotNull() & (F.col("__stated") != F.col("__listed")),
+            "more_listed_than_party_size",
+            F.col("__listed") > F.col("__stated"),
             F.concat_ws("/", F.col("__stated").cast("string"), F.col("__listed").cast("string")),
         ),
         _flag("arrival_far_from_booking", F.abs(late) > FAR_ARRIVAL_HOURS * 3600, late),
-        _flag("arrival_without_entry_scan", F.col("badge_number").isNotNull() & F.col("toa").isNotNull() & F.col("__scan").isNull(), F.col("badge_number")),
+        _flag("exit_scan_without_entry_scan", F.col("__left") & F.col("__scan").isNull(), F.col("badge_number")),
     )
     return (
         rows.select("uin", "source_file", *VISITOR_KEYS, F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("f"))

@@ -51,6 +51,35 @@ def test_anomaly_flags_on_made_up_rows(spark):
     assert ("U1", "arrival_far_from_booking") not in got
 
 
+def test_anomaly_rules_spare_usual_rows(spark):
+    # Made-up visit rows and scans for the test: only U3 and U4 look wrong.
+    cols = [*models.VISITOR_KEYS, "uin", "source_file", "badge_number", "toa", "tod", "appt_start", "appt_end", "appt_cancel",
+            "appt_made", "last_entry", "total_people", "visitee_last_name", "visitee_first_name"]
+    came, start, end = "Jul  4 2030  9:05AM", "7/4/2030 9:00", "7/4/2030 10:00"
+    rest = (None, None, None)
+    rows = [
+        ("CAT", "FOX", None, "U3", "f", "111", came, "Jul  6 2030  9:10AM", start, "7/14/2030 9:00", *rest, "300", "POTUS", None),
+        ("DAN", "KAY", None, "U4", "f", "222", came, None, start, end, *rest, "1", "POTUS", None),
+        ("EVE", "KAY", None, "U4", "f", None, None, None, start, end, *rest, "1", "POTUS", None),
+        ("FAY", "ORR", None, "U5", "f", "333", came, None, start, end, *rest, "2", "POTUS", None),
+    ]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    read = [(1, "111", "OUT", "17:00"), (2, "333", "IN", "09:06"), (3, "333", "OUT", "17:00")]
+    scans = spark.createDataFrame(read, "scan_id bigint, badge_number string, direction string, at string").selectExpr(
+        "scan_id", "badge_number", "'NW1' AS post", "direction", "CAST(concat('2030-07-04 ', at) AS timestamp_ntz) AS scanned_at",
+        "CAST(concat('2030-07-04 ', at) AS timestamp_ntz) AS received_at", "'T1' AS device",
+    )
+    got = sorted((r["uin"], r["flag"]) for r in models.visit_anomaly_flags(df, scans).collect())
+    assert got == [
+        ("U3", "booked_over_a_week"),
+        ("U3", "exit_scan_without_entry_scan"),
+        ("U3", "on_site_over_a_day"),
+        ("U3", "party_size_over_limit"),
+        ("U4", "more_listed_than_party_size"),
+        ("U4", "more_listed_than_party_size"),
+    ]
+
+
 def test_entity_resolution_merges_variants(spark):
     # Made-up spellings of two people for the test.
     cols = ["first_name", "last_name", "middle_initial", "uin", "badge_number"]
