@@ -42,20 +42,32 @@ FEATURES = [
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, value, before, after)``: each different candidate of a text with what stands beside its first place."""
-    values = F.array_distinct(F.regexp_extract_all(F.col(text_col), F.lit(CANDIDATE), F.lit(1)))
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), values.alias("values")).where(F.size("values") > 0)
-    # The text is cut around every value while it is at hand; only the cuttings are kept.
-    at = lambda v: F.instr(F.col("text"), v)
-    cut = F.transform(
+    """``(id, text_hash, row, value, before, after)``: every place of every candidate with what stands beside it there.
+
+    ``row`` tells the rows of ``docs`` apart, also where they repeat an id or
+    have none. Places with the same value and the same neighbours count once.
+    """
+    text = F.col(text_col)
+    values = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    found = docs.select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.monotonically_increasing_id().alias("row"), values.alias("values"), F.when(F.size(values) > 0, F.split(text, CANDIDATE)).alias("gaps")
+    ).where(F.size("values") > 0)
+    # Gap i stands before value i. Short values can stand close together, so what is beside one can span several others.
+    ends = found.withColumns(
+        {
+            "tails": F.transform("values", lambda v, i: F.right(F.concat(F.get("gaps", i), v), F.lit(BESIDE))),
+            "heads": F.transform("values", lambda v, i: F.left(F.concat(v, F.get("gaps", i + 1)), F.lit(BESIDE))),
+        }
+    )
+    places = F.transform(
         "values",
-        lambda v: F.struct(
+        lambda v, i: F.struct(
             v.alias("value"),
-            F.substring(F.col("text"), F.greatest(at(v) - BESIDE, F.lit(1)), F.least(at(v) - 1, F.lit(BESIDE))).alias("before"),
-            F.substring(F.col("text"), at(v) + F.length(v), F.lit(BESIDE)).alias("after"),
+            F.right(F.concat(F.array_join(F.slice("tails", F.greatest(i - BESIDE, F.lit(0)) + 1, F.least(i, F.lit(BESIDE))), ""), F.get("gaps", i)), F.lit(BESIDE)).alias("before"),
+            F.left(F.concat(F.get("gaps", i + 1), F.array_join(F.slice("heads", i + 2, F.lit(BESIDE)), "")), F.lit(BESIDE)).alias("after"),
         ),
     )
-    return found.select("id", F.inline(cut))
+    return ends.select("id", "text_hash", "row", F.inline(F.array_distinct(places)))
 
 
 def _count(text: Column | str, pattern: str) -> Column:
@@ -122,28 +134,37 @@ def train(findings: DataFrame) -> RandomForestClassificationModel | None:
     return forest.fit(_vectors(bounded).withColumn("weight", weight).select("features", "label", "weight"))
 
 
+def _secret_places(docs: DataFrame, forest: RandomForestClassificationModel | None, id_col: str, text_col: str) -> DataFrame:
+    """The candidates that are secrets, each place on its own, with ``confidence``."""
+    found = candidates(docs, id_col, text_col)
+    if forest is None:
+        return label_findings(found).where("label = 1").withColumn("confidence", F.lit(1.0))
+    return forest.transform(_vectors(found)).withColumn("confidence", vector_to_array("probability")[1]).where("prediction = 1")
+
+
 def find_secrets(docs: DataFrame, forest: RandomForestClassificationModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, value, before, after, confidence)``: the candidates that the forest takes for secrets.
 
-    A secret that stands in a text several times is one row. NULL and empty
-    texts have none. Without a forest only issued formats and values assigned
-    to a word that names a secret are returned, with confidence 1.
+    A value is a secret if it is one at any of its places in the text. It is
+    one row, with the place that the forest is surest of. NULL and empty texts
+    have none. Without a forest only issued formats and values assigned to a
+    word that names a secret are returned, with confidence 1.
     """
-    found = candidates(docs, id_col, text_col)
-    if forest is None:
-        return label_findings(found).where("label = 1").select("id", "value", "before", "after", F.lit(1.0).alias("confidence"))
-    judged = forest.transform(_vectors(found)).withColumn("confidence", vector_to_array("probability")[1])
-    return judged.where("prediction = 1").select("id", "value", "before", "after", "confidence")
+    places = _secret_places(docs, forest, id_col, text_col)
+    surest = F.max(F.struct("confidence", "before", "after")).alias("best")
+    return places.groupBy("row", "id", "value").agg(surest).select("id", "value", "best.before", "best.after", "best.confidence")
 
 
 def mask_secrets(docs: DataFrame, forest: RandomForestClassificationModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every secret replaced by ``[SECRET]``; all rows stay, and texts without one are unchanged."""
-    secrets = find_secrets(docs, forest, id_col, text_col).groupBy(F.col("id").alias("__id")).agg(F.collect_set("value").alias("__found"))
+    places = _secret_places(docs, forest, id_col, text_col)
+    secrets = places.groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash")).agg(F.collect_set("value").alias("__found"))
     # Longest first, as one secret can begin another.
     ordered = F.array_sort("__found", lambda a, b: F.length(b) - F.length(a))
     masked = F.aggregate(ordered, F.col(text_col), lambda text, s: F.replace(text, s, F.lit(MASK)))
-    joined = docs.join(secrets, docs[id_col] == F.col("__id"), "left")
-    return joined.withColumn(text_col, F.when(F.col("__found").isNull(), F.col(text_col)).otherwise(masked)).drop("__id", "__found")
+    # Rows can share an id or have none, so the text decides too.
+    joined = docs.join(secrets, docs[id_col].eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text_col]) == F.col("__hash")), "left")
+    return joined.withColumn(text_col, F.when(F.col("__found").isNull(), F.col(text_col)).otherwise(masked)).drop("__id", "__hash", "__found")
 
 
 def trained_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> RandomForestClassificationModel | None:

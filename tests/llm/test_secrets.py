@@ -60,3 +60,22 @@ def test_without_findings_of_both_kinds_only_clear_cases_count(spark):
     assert secrets.trained_on(docs) is None
     assert [r.id for r in secrets.find_secrets(docs, None).collect()] == [1]
     assert secrets.find_secrets(docs.where("false"), None).collect() == []
+
+
+def test_a_value_is_judged_at_each_of_its_places(spark, forest):
+    """The value stands in plain words and inside a longer run before it is assigned."""
+    value = made_up(random.Random(7), "password")[1]
+    text = f"first {value} then zz{value}zz and password={value} end"
+    docs = documents(spark, [text])
+    places = {(r.value, r.before[-9:], r.after[:4]) for r in secrets.candidates(docs).collect()}
+    assert places == {(value, "first ", " the"), (f"zz{value}zz", text.split("zz")[0][-9:], " and"), (value, "password=", " end")}
+    for judge in (None, forest):
+        assert value in [r.value for r in secrets.find_secrets(docs, judge).collect()]
+        assert value not in secrets.mask_secrets(docs, judge).first().text
+
+
+def test_rows_without_an_id_are_masked(spark, forest):
+    key = made_up(random.Random(8), "issued")[1]
+    docs = spark.createDataFrame([(None, f"a {key} b"), (None, "clean"), (1, f"c {key}"), (1, "clean too")], "doc_id long, text string")
+    got = sorted(r.text for r in secrets.mask_secrets(docs, forest).collect())
+    assert got == sorted([f"a {secrets.MASK} b", "clean", f"c {secrets.MASK}", "clean too"])
