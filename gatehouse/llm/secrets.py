@@ -1,7 +1,9 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
 Keys, tokens and passwords are long runs of mixed characters, but so are
-numbers, addresses, identifiers and file paths. Every such run is a candidate.
+numbers, addresses, identifiers and file paths. Every such run is a candidate,
+and so is all that has an issuer's format or is assigned to a word that names
+a secret, as passwords can be short or plain words.
 A forest judges it by its length, how its characters change from one kind to
 the next, how much of it common words cover, whether it looks like a path, and
 the words beside it. It is trained on labelled findings: candidates with a
@@ -21,18 +23,27 @@ from pyspark.sql import functions as F
 
 from gatehouse.sources.tables import read_table
 
-#: A candidate: 12 or more characters of keys, with a digit, that end where such characters end.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]{0,64}[0-9])([A-Za-z0-9+/_.@-]{12,}=*)"
 #: Characters beside a candidate that are looked at.
 BESIDE = 40
 #: Most labelled findings that train the forest, those with the lowest hashes.
 TRAINING_ROWS = 20_000
 MASK = "[SECRET]"
+#: Secrets of so many characters are masked inside longer runs too.
+LONG = 12
 
-#: Formats of keys as their issuers publish them.
-ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^sk_(live|test)_[A-Za-z0-9]{16,}$|^AIza[A-Za-z0-9_-]{35}$|^eyJ[A-Za-z0-9_-]{8,}\.eyJ"
+#: Formats of keys as their issuers publish them, wherever no letter or digit adjoins.
+ISSUED = r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_(?:live|test)_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_.-]*)(?![A-Za-z0-9])"
 #: Words that name a secret right before it.
 NAMING = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credential|auth|bearer)"
+#: What stands between such a word and the value assigned to it; with the word it fits into ``BESIDE``.
+ASSIGN = r"[\"'`]?\s{0,12}[=:]{1,2}>?\s{0,12}[\"'`]?"
+#: An assigned value: all between quotes, or all up to white space, a closing quote or the next parameter, without the punctuation of the sentence.
+_VALUE = r"(?:(?<=\")[^\"\s][^\"\n]*(?=\")|(?<=')[^'\s][^'\n]*(?=')|(?<=`)[^`\s][^`\n]*(?=`)|[^\s\"'`=>]\S*?(?=[.,;:)\]}\"'`]{0,3}(?:\s|\z)|[\"'`]\W|[&,;]\w{1,40}[=:]))"
+#: A run of 12 or more characters of keys, with a digit, that begins and ends where such characters do.
+_RUN = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]*+[0-9])[A-Za-z0-9+/_.@-]{12,}+=*+"
+#: A candidate: a value assigned to a naming word, whatever its characters and length, a key in an issued format, or a run.
+#: The short look back for a sign of assignment spares most words the long one for the naming word.
+CANDIDATE = rf"(?<![A-Za-z0-9])(?:(?<=[=:]>?\s{{0,12}}[\"'`]?)(?<=(?:{NAMING}){ASSIGN}){_VALUE}|{ISSUED}|{_RUN})"
 #: Common parts of ordinary identifiers, addresses and paths.
 COMMON = r"(?i)(http|www|com|org|net|html|example|mail|page|image|file|index|data|user|home|src|lib|usr|version|item|test|name|date|time|january|february|march|april|june|july|august|september|october|november|december)"
 
@@ -103,19 +114,26 @@ def with_features(found: DataFrame) -> DataFrame:
     )
 
 
+def _label() -> Column:
+    """1 for a clear secret, 0 for a clear false positive, else NULL."""
+    v, before = F.col("value"), F.coalesce("before", F.lit(""))
+    prose = before.rlike(r":\s+$") & v.rlike("^[A-Za-z]?[a-z]*$")
+    code = ~before.rlike("[\"'`]$") & v.rlike(r"^(?i)(none|null|nil|true|false|undefined)$|^[A-Za-z_][\w.]*[(\[]")
+    assigned = before.rlike(f"{NAMING}{ASSIGN}$") & ~prose & ~code
+    plain = v.rlike(r"@|^[0-9+./_-]+$|^[./]|^[a-z]+(/[A-Za-z0-9._-]+)+$|^[A-Za-z]{3,}[._-]?[0-9]{1,4}[.]?$|^([A-Za-z]+[-_.])+[0-9]{0,4}$|\.[a-z]{2,4}$")
+    return F.when(v.rlike(ISSUED) | assigned, 1.0).when(code | plain & ~before.rlike(NAMING), 0.0)
+
+
 def label_findings(found: DataFrame) -> DataFrame:
     """Candidates that are clear cases, with ``label``: 1 for a secret, 0 for a false positive.
 
-    A secret has an issuer's format, or is a mixed value assigned to a word
-    that names a secret. An address, a number, a path, and a value made of
-    common words or of plain words with a number are false positives. All
-    others have no label and are left out.
+    A secret has an issuer's format, or is assigned to a word that names a
+    secret. An address, a number, a path, a value made of common words or of
+    plain words with a number, and a call or an empty value in code are false
+    positives. All others have no label and are left out, also a plain word
+    after a colon, which can be a password or prose.
     """
-    v, before = F.col("value"), F.coalesce("before", F.lit(""))
-    assigned = before.rlike(NAMING + r"\s*[=:]\s*[\"']?$") & v.rlike("[0-9].*[A-Za-z]|[A-Za-z].*[0-9]") & (F.length(v) >= 12)
-    plain = v.rlike(r"@|^[0-9+./_-]+$|^[./]|^[a-z]+(/[A-Za-z0-9._-]+)+$|^[A-Za-z]{3,}[._-]?[0-9]{1,4}[.]?$|^([A-Za-z]+[-_.])+[0-9]{0,4}$|\.[a-z]{2,4}$")
-    label = F.when(v.rlike(ISSUED) | assigned, 1.0).when(plain & ~before.rlike(NAMING), 0.0)
-    return found.withColumn("label", label).where("label IS NOT NULL")
+    return found.withColumn("label", _label()).where("label IS NOT NULL")
 
 
 def _vectors(found: DataFrame) -> DataFrame:
@@ -137,18 +155,20 @@ def train(findings: DataFrame) -> RandomForestClassificationModel | None:
 def _secret_places(docs: DataFrame, forest: RandomForestClassificationModel | None, id_col: str, text_col: str) -> DataFrame:
     """The candidates that are secrets, each place on its own, with ``confidence``."""
     found = candidates(docs, id_col, text_col)
+    clear = F.coalesce(_label(), F.lit(0.0)) == 1
     if forest is None:
-        return label_findings(found).where("label = 1").withColumn("confidence", F.lit(1.0))
-    return forest.transform(_vectors(found)).withColumn("confidence", vector_to_array("probability")[1]).where("prediction = 1")
+        return found.where(clear).withColumn("confidence", F.lit(1.0))
+    # A forest knows only the kinds of secrets that its findings held; clear cases don't depend on that.
+    judged = forest.transform(_vectors(found)).withColumn("clear", clear)
+    return judged.where("clear OR prediction = 1").withColumn("confidence", F.when(F.col("clear"), 1.0).otherwise(vector_to_array("probability")[1]))
 
 
 def find_secrets(docs: DataFrame, forest: RandomForestClassificationModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, value, before, after, confidence)``: the candidates that the forest takes for secrets.
+    """``(id, value, before, after, confidence)``: the clear secrets, with confidence 1, and what the forest takes for secrets.
 
     A value is a secret if it is one at any of its places in the text. It is
-    one row, with the place that the forest is surest of. NULL and empty texts
-    have none. Without a forest only issued formats and values assigned to a
-    word that names a secret are returned, with confidence 1.
+    one row, with the place that has the highest confidence. NULL and empty texts
+    have none. Without a forest only the clear secrets are returned.
     """
     places = _secret_places(docs, forest, id_col, text_col)
     surest = F.max(F.struct("confidence", "before", "after")).alias("best")
@@ -159,9 +179,11 @@ def mask_secrets(docs: DataFrame, forest: RandomForestClassificationModel | None
     """``docs`` with every secret replaced by ``[SECRET]``; all rows stay, and texts without one are unchanged."""
     places = _secret_places(docs, forest, id_col, text_col)
     secrets = places.groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash")).agg(F.collect_set("value").alias("__found"))
-    # Longest first, as one secret can begin another.
+    # Longest first, as one secret can begin another. A short one can be part of ordinary words, so it goes only where no letter or digit adjoins.
     ordered = F.array_sort("__found", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(ordered, F.col(text_col), lambda text, s: F.replace(text, s, F.lit(MASK)))
+    quoted = F.transform(ordered, lambda s: F.concat(F.lit(r"\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    whole = F.transform(quoted, lambda q, i: F.when(F.length(F.get(ordered, i)) >= LONG, q).otherwise(F.concat(F.lit("(?<![A-Za-z0-9])"), q, F.lit("(?![A-Za-z0-9])"))))
+    masked = F.regexp_replace(F.col(text_col), F.array_join(whole, "|"), F.lit(MASK))
     # Rows can share an id or have none, so the text decides too.
     joined = docs.join(secrets, docs[id_col].eqNullSafe(F.col("__id")) & (F.xxhash64(docs[text_col]) == F.col("__hash")), "left")
     return joined.withColumn(text_col, F.when(F.col("__found").isNull(), F.col(text_col)).otherwise(masked)).drop("__id", "__hash", "__found")

@@ -79,3 +79,29 @@ def test_rows_without_an_id_are_masked(spark, forest):
     docs = spark.createDataFrame([(None, f"a {key} b"), (None, "clean"), (1, f"c {key}"), (1, "clean too")], "doc_id long, text string")
     got = sorted(r.text for r in secrets.mask_secrets(docs, forest).collect())
     assert got == sorted([f"a {secrets.MASK} b", "clean", f"c {secrets.MASK}", "clean too"])
+
+
+def test_keys_without_digits_and_passwords_of_any_kind(spark, forest):
+    """The forest has seen none of these kinds."""
+    key = "AKIA" + "QWERTYUIOPASDFGH"
+    cases = {
+        f"the key {key}. Next": key,
+        f"see docs/{key} there": key,
+        "password=correcthorsebattery and": "correcthorsebattery",
+        "my passwd: Ab1, then": "Ab1",
+        "DB1_ACCESS_PASSWORD=Tr!ck#y$1%&x end": "Tr!ck#y$1%&x",
+        '{"password": "two words é", "n": 1}': "two words é",
+        "http://h/?token=abcdef&page=2": "abcdef",
+        "pwd = 'x\\Ey' x": "x\\Ey",
+        "token=" + "q" * 70 + "7": "q" * 70 + "7",
+        "password=cat concatenates a cat": "cat",
+    }
+    docs = documents(spark, list(cases))
+    for judge in (None, forest):
+        got = {(r.id, r.value) for r in secrets.find_secrets(docs, judge).collect()}
+        assert got >= set(enumerate(cases.values()))
+        masked = [r.text for r in secrets.mask_secrets(docs, judge).orderBy("doc_id").collect()]
+        assert not [t for t, value in zip(masked[:-1], cases.values()) if value in t]
+        assert masked[-1] == "password=[SECRET] concatenates a [SECRET]"
+    plain = documents(spark, ["The password: required by all", "token = None", "token = get_token(x)", "a secret of the house", "Author: Smith"])
+    assert secrets.find_secrets(plain, None).collect() == []
