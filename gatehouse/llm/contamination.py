@@ -62,6 +62,11 @@ def contamination(
     texts have no words and are clean. Rows that share id and text count once
     and each get the result; an empty benchmark leaves all documents clean.
     """
+    return _marked(docs, benchmark, id_col, text_col, item_col, item_text_col).drop("__hash")
+
+
+def _marked(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """:func:`contamination` with ``__hash``, the text's hash: rows can share an id or have none."""
     known = benchmark_windows(benchmark, item_col, item_text_col)
     sizes = known.groupBy("length").count().collect()  # at most one row for each length up to WINDOW
     small = sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS
@@ -93,6 +98,7 @@ def contamination(
     n_hit = F.aggregate(F.coalesce("spans", F.array().cast(none)), F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return joined.select(
         F.col("id").alias(id_col),
+        F.col("h").alias("__hash"),
         "n_words",
         n_hit.alias("n_hit"),
         F.coalesce("spans", F.array().cast(none)).alias("spans"),
@@ -102,9 +108,9 @@ def contamination(
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the contaminated documents; all others stay as they are."""
-    marked = contamination(docs, benchmark, id_col, text_col)
-    gone = marked.where("contaminated").select(F.col(id_col).alias("__gone")).distinct()
-    return docs.join(gone, docs[id_col].eqNullSafe(F.col("__gone")), "left_anti")
+    marked = _marked(docs, benchmark, id_col, text_col)
+    gone = marked.where("contaminated").select(F.col(id_col).alias("__gone"), "__hash").distinct()
+    return docs.join(gone, docs[id_col].eqNullSafe(F.col("__gone")) & (F.xxhash64(docs[text_col]) == F.col("__hash")), "left_anti")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -113,13 +119,13 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     Texts without a hit are returned unchanged. The characters before the
     first hit word and after the last one of a stretch stay.
     """
-    marked = contamination(docs, benchmark, id_col, text_col).where("n_hit > 0")
-    cut = marked.select(F.col(id_col).alias("__cut"), F.col("spans").alias("__spans")).dropDuplicates(["__cut", "__spans"])
-    joined = docs.join(cut, docs[id_col].eqNullSafe(F.col("__cut")), "left")
+    marked = _marked(docs, benchmark, id_col, text_col).where("n_hit > 0")
+    cut = marked.select(F.col(id_col).alias("__cut"), "__hash", F.col("spans").alias("__spans")).dropDuplicates(["__cut", "__hash"])
+    joined = docs.join(cut, docs[id_col].eqNullSafe(F.col("__cut")) & (F.xxhash64(docs[text_col]) == F.col("__hash")), "left")
     # A word with what stands before it, in order: entry i holds word i, the last entry may be a tail without a word.
     pieces = F.regexp_extract_all(F.col(text_col), F.lit(r"([\x00-\x2F\x3A-\x60\x7B-\x7F]*[^\x00-\x2F\x3A-\x60\x7B-\x7F]+|[\x00-\x2F\x3A-\x60\x7B-\x7F]+\z)"), F.lit(1))
     kept = F.filter(pieces, lambda _, i: ~F.exists("__spans", lambda s: (i >= s["start"]) & (i < s["stop"])))
-    return joined.withColumn(text_col, F.when(F.col("__cut").isNull(), F.col(text_col)).otherwise(F.array_join(kept, ""))).drop("__cut", "__spans")
+    return joined.withColumn(text_col, F.when(F.col("__hash").isNull(), F.col(text_col)).otherwise(F.array_join(kept, ""))).drop("__cut", "__hash", "__spans")
 
 
 def contamination_job(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ GROUP_TOKENS = 2_000_000
 #: A token: white space and the word after it, or white space at the end.
 TOKEN = r"(?s)(\s*\S+|\s+\z)"
 
-SEQUENCES = "sequence_id string, capacity int, used int, pieces array<struct<doc_id:long,start:long,length:int>>"
+SEQUENCES = "sequence_id string, capacity int, used int, pieces array<struct<doc_id:long,start:long,length:int,text_hash:long>>"
 
 
 def best_fit(lengths: Sequence[int], capacities: Sequence[int]) -> list[tuple[int, list[int]]]:
@@ -66,17 +66,17 @@ def pack(
     """Sequences that hold every token of ``docs`` once.
 
     Returns ``(sequence_id, capacity, used, pieces)``; a piece is
-    ``(doc_id, start, length)`` in tokens, in the order in which it stands in
-    the sequence. NULL and empty texts have no tokens and stand in no
+    ``(doc_id, start, length, text_hash)`` in tokens, in the order in which it
+    stands in the sequence; the hash tells rows apart that share an id or have none. NULL and empty texts have no tokens and stand in no
     sequence. Rows that repeat an id are packed as often as they come.
     """
     most = max(capacities)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    counted = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.regexp_count(text, F.lit(TOKEN)).cast("long").alias("n")).where("n > 0")
+    counted = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.regexp_count(text, F.lit(TOKEN)).cast("long").alias("n"), F.xxhash64(text_col).alias("text_hash")).where("n > 0")
     # Cut long documents into full sequences and a rest.
     starts = F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(most).cast("long"))
-    cut = counted.select("doc_id", "n", F.explode(starts).alias("start"))
-    cut = cut.select("doc_id", "start", F.least(F.col("n") - F.col("start"), F.lit(most)).cast("int").alias("length"))
+    cut = counted.select("doc_id", "text_hash", "n", F.explode(starts).alias("start"))
+    cut = cut.select("doc_id", "text_hash", "start", F.least(F.col("n") - F.col("start"), F.lit(most)).cast("int").alias("length"))
     cut = cut.withColumn("spread", F.xxhash64("doc_id", "start"))
     # The number of groups follows from the bytes, which Parquet gives without counting words.
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -87,29 +87,34 @@ def pack(
 
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
         for group, members in groupby(rows, key=lambda r: r[0]):
-            pieces = [(d, s, n) for _, d, s, n in members]
-            packed = best_fit([n for _, _, n in pieces], capacities)
+            pieces = [tuple(m[1:]) for m in members]
+            packed = best_fit([p[2] for p in pieces], capacities)
             for at in range(0, len(packed), 1000):
-                part = [(f"{group}-{at + k}", c, sum(pieces[i][2] for i in items), [dict(zip(("doc_id", "start", "length"), pieces[i])) for i in items]) for k, (c, items) in enumerate(packed[at : at + 1000])]
+                part = [(f"{group}-{at + k}", c, sum(pieces[i][2] for i in items), [dict(zip(("doc_id", "start", "length", "text_hash"), pieces[i])) for i in items]) for k, (c, items) in enumerate(packed[at : at + 1000])]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), arrow)], ["sequence_id", "capacity", "used", "pieces"])
 
-    piece = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int32())])
+    piece = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int32()), ("text_hash", pa.int64())])
     arrow = [pa.string(), pa.int32(), pa.int32(), pa.list_(piece)]
     # Sorted inside the tasks, so that a task that runs again packs the same sequences.
-    dealt = cut.withColumn("g", F.pmod("spread", F.lit(groups))).repartition("g").sortWithinPartitions("g", "spread", "doc_id", "start", "length")
-    return dealt.select("g", "doc_id", "start", "length").mapInArrow(run, SEQUENCES)
+    dealt = cut.withColumn("g", F.pmod("spread", F.lit(groups))).repartition("g").sortWithinPartitions("g", "spread", "doc_id", "start", "length", "text_hash")
+    return dealt.select("g", "doc_id", "start", "length", "text_hash").mapInArrow(run, SEQUENCES)
 
 
 def sequence_texts(sequences: DataFrame, docs: DataFrame, separator: str = "\n\n", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``text`` to the sequences: their pieces in order, joined by ``separator``.
 
-    ``id_col`` must be unique in ``docs``. Each document's text is read once
-    and only the pieces travel, so a long document is never sent whole.
+    Rows are told apart by id and text, so ids can repeat or be NULL. Each
+    text is read once, also where whole rows repeat, and only the pieces
+    travel on, so a long document is never sent whole to its sequences.
     """
     wanted = sequences.select("sequence_id", F.posexplode("pieces").alias("at", "p")).select("sequence_id", "at", "p.*")
-    tokens = F.regexp_extract_all(F.col(text_col), F.lit(TOKEN), F.lit(1))
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("sequence_id", "at", "start", "length")).alias("places"))
-    cut = docs.join(by_doc.withColumnRenamed("doc_id", "__doc"), F.col(id_col) == F.col("__doc")).select(tokens.alias("t"), F.col("places"))
+    tokens = F.regexp_extract_all(F.col("text"), F.lit(TOKEN), F.lit(1))
+    # A NULL id can't be joined by; the flag keeps it apart from 0.
+    key = [F.coalesce("doc_id", F.lit(0).cast("long")).alias("id"), F.col("doc_id").isNull().alias("no_id"), "text_hash"]
+    by_doc = wanted.select(*key, "sequence_id", "at", "start", "length").groupBy("id", "no_id", "text_hash").agg(F.collect_list(F.struct("sequence_id", "at", "start", "length")).alias("places"))
+    read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    once = read.select(*key, "text").dropDuplicates(["id", "no_id", "text_hash"])
+    cut = once.join(by_doc, ["id", "no_id", "text_hash"]).select(tokens.alias("t"), "places")
     parts = cut.select(F.inline(F.transform("places", lambda p: F.struct(p["sequence_id"].alias("sequence_id"), p["at"].alias("at"), F.array_join(F.slice("t", p["start"].cast("int") + 1, p["length"]), "").alias("text")))))
     texts = parts.groupBy("sequence_id").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "text"))), lambda p: p["text"]), separator).alias("text"))
     return sequences.join(texts, "sequence_id")

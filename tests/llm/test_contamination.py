@@ -73,3 +73,13 @@ def test_repeated_rows_empty_tables_and_removal(spark):
     assert sorted(r.doc_id for r in remove_contaminated(twice, benchmark).collect()) == [0, 0, 2, 2]
     cut = {r.doc_id: r.text for r in remove_passages(docs, benchmark).collect()}
     assert cut == {0: clean, 1: f"{clean}, {clean}", 2: None}
+
+
+def test_only_the_rows_with_the_passage_are_changed_where_ids_repeat_or_are_missing(spark):
+    rng = random.Random(5)
+    passage, clean = babble(rng, 20), babble(rng, 30, 9000)
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, t) for i in (None, 7) for t in (clean, passage, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in remove_contaminated(docs, benchmark).collect()} == {(i, t) for i in (None, 7) for t in (clean, None)}
+    cut = remove_passages(docs, benchmark).collect()
+    assert len(cut) == 6 and {(r.doc_id, r.text) for r in cut} == {(i, t) for i in (None, 7) for t in (clean, "", None)}

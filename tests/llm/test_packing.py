@@ -44,3 +44,10 @@ def test_every_document_comes_back_whole(spark):
     assert sum(r.used for r in rows) / sum(r.capacity for r in rows) > 0.9
     assert sum(r.used for r in pack(docs.union(docs), (32, 64, 128)).collect()) == 2 * sum(r.used for r in rows)
     assert pack(docs.where("false")).collect() == []
+
+
+def test_texts_of_repeated_rows_and_rows_without_an_id(spark):
+    rows = [(None, "a b"), (None, "c d e"), (0, "a b"), (5, "f"), (5, "f"), (5, "f"), (5, "g h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    filled = sequence_texts(pack(docs, (4,)), docs, separator="\x00").collect()
+    assert sorted(t for r in filled for t in r.text.split("\x00")) == sorted(t for _, t in rows)
