@@ -24,10 +24,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, words=3, max_distance=2)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest id.
+
+    Ids can repeat or be NULL, so texts are grouped by their hashes. A document
+    without an id stays only where none of its group has one.
+    """
+    hashed = docs.withColumn("__hash", F.xxhash64("text"))
+    groups = simhash.near_duplicates(hashed.select("__hash", "text"), words=3, max_distance=2, id_col="__hash")
+    groups = groups.groupBy("__hash").agg(F.min("component_id").alias("group"))
+    texts = hashed.groupBy("__hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).join(groups, "__hash")
+    order = F.struct(F.col("first").isNull().alias("no_id"), "first", "__hash", "n")
+    kept = texts.groupBy("group").agg(F.min(order).alias("k")).select("k.*").checkpoint(eager=True)
+    # Only texts that stand in several rows are moved, to keep one row of each.
+    single = hashed.join(kept.where("n = 1").select("__hash"), "__hash", "left_semi")
+    several = kept.where("n > 1").select(F.col("__hash").alias("__several"), "first")
+    same = (F.col("__hash") == F.col("__several")) & F.col("doc_id").eqNullSafe(F.col("first"))
+    repeated = hashed.join(several, same, "left_semi").dropDuplicates(["__hash"])
+    return single.select(*docs.columns).unionByName(repeated.select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
