@@ -159,8 +159,10 @@ def _read_lines(pages: DataFrame) -> DataFrame:
 
 def _site_lines(pages: DataFrame) -> DataFrame:
     """``(k, gone)``: positions of a page's open lines that its nearest neighbour has too; only pages with any."""
-    # Copies of a page would delete each other whole, so each counts once.
-    read = _read_lines(pages).dropDuplicates(["host", "lines"])
+    # Copies of a page would delete each other whole, so each counts once; what it loses, all its copies lose.
+    first = F.min(F.struct("path", "k")).alias("first")
+    copies = _read_lines(pages).groupBy("host", "lines").agg(first, F.collect_set("k").alias("ks"), F.array_distinct(F.flatten(F.collect_set("open"))).alias("open"))
+    read = copies.select("host", "lines", "first.path", "first.k", "ks", "open")
     placed = with_position(read, [F.col("host"), F.col("path"), F.col("k")], "place")
     near = placed.select("place", "host", "path", "lines")
     before = near.select((F.col("place") + 1).alias("place"), F.struct("host", "path", "lines").alias("before"))
@@ -170,15 +172,16 @@ def _site_lines(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows = []
-            for k, host, path, lines, undecided, a, b in zip(*(c.to_pylist() for c in part.columns)):
+            for ks, host, path, lines, undecided, a, b in zip(*(c.to_pylist() for c in part.columns)):
                 a, b = (x if x and x["host"] == host else None for x in (a, b))
                 if other := a if _closest(path, a and a["path"], b and b["path"]) else b:
                     if gone := sorted(set(common_lines(lines, other["lines"])) & set(undecided)):
-                        rows.append((k, gone))
+                        rows.append((ks, gone))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.list_(pa.int32())))], ["k", "gone"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.list_(pa.int64()), pa.list_(pa.int32())))], ["ks", "gone"])
 
-    return joined.select("k", "host", "path", "lines", "open", "before", "after").mapInArrow(run, "k long, gone array<int>")
+    found = joined.select("ks", "host", "path", "lines", "open", "before", "after").mapInArrow(run, "ks array<long>, gone array<int>")
+    return found.select(F.explode("ks").alias("k"), "gone")
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -202,7 +205,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
         for html, gone in zip(htmls, dropped):
             lines, gone = page_lines(html.as_py()), set(gone.as_py() or ())
             wanted = INSIDE if any(s == INSIDE for _, s in lines) else OPEN
-            out.append(" ".join(t for i, (t, s) in enumerate(lines) if s == wanted and i not in gone))
+            out.append(" ".join(t for i, (t, s) in enumerate(lines) if s == wanted and (s == INSIDE or i not in gone)))
         return pa.array(out, pa.string())
 
     return joined.withColumn("text", text(F.col(html_col), F.col("__gone"))).drop("__k", "__gone_k", "__gone")

@@ -35,6 +35,7 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     copy = ("http://s/x/0?copy", site[0][1])
     _, got = rows(spark, [*site, copy, ("http://t/x/0", open_page("Menu", "Only"))])
     assert [got[i] for i in range(8)] == [f"Text {part} {i} End {i}" for part in "xy" for i in range(4)]
+    assert got[8] == got[0]
     assert got[9] == "Menu Only"
 
 
