@@ -42,8 +42,8 @@ _VALUE = r"(?:(?<=\")[^\"\s][^\"\n]*(?=\")|(?<=')[^'\s][^'\n]*(?=')|(?<=`)[^`\s]
 #: A run of 12 or more characters of keys, with a digit, that begins and ends where such characters do.
 _RUN = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]*+[0-9])[A-Za-z0-9+/_.@-]{12,}+=*+"
 #: A candidate: a value assigned to a naming word, whatever its characters and length, a key in an issued format, or a run.
-#: The short look back for a sign of assignment spares most words the long one for the naming word.
-CANDIDATE = rf"(?<![A-Za-z0-9])(?:(?<=[=:]>?\s{{0,12}}[\"'`]?)(?<=(?:{NAMING}){ASSIGN}){_VALUE}|{ISSUED}|{_RUN})"
+#: The short looks back for a word and for a sign of assignment spare most words the long one for the naming word.
+CANDIDATE = rf"(?<![A-Za-z0-9])(?=\S)(?:(?<!\w\s)(?<=[=:]>?\s{{0,12}}[\"'`]?)(?<=(?:{NAMING}){ASSIGN}){_VALUE}|(?=[Agxse]){ISSUED}|{_RUN})"
 #: Common parts of ordinary identifiers, addresses and paths.
 COMMON = r"(?i)(http|www|com|org|net|html|example|mail|page|image|file|index|data|user|home|src|lib|usr|version|item|test|name|date|time|january|february|march|april|june|july|august|september|october|november|december)"
 
