@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from gatehouse.functions import csvline
 from gatehouse.functions.times import (
@@ -40,9 +39,9 @@ from gatehouse.sources.visit_files import (
     N_FIELDS,
     classify_lines,
     parse_visit_lines,
+    read_visit_csv,
     record_lines,
     type_visits,
-    visit_csv_schema,
     write_table,
 )
 
@@ -353,21 +352,9 @@ def export_monthly_csv(spark: SparkSession, typed: DataFrame, path: str) -> Data
 
 def read_exported(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back with the load rules, keeping the ``month`` folder value."""
-    schema = StructType(visit_csv_schema().fields + [StructField("month", StringType(), True)])
-    raw = (
-        spark.read.option("header", True)
-        .option("enforceSchema", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema(schema)
-        .csv(path)
-    )
-    named = raw.toDF(*VISIT_FIELDS, "month")
+    read = read_visit_csv(spark, path, folders=("month",))
     # The folder of rows without a start date carries Hive's NULL partition name.
-    month = F.when(F.col("month") != F.lit(NULL_PARTITION), F.col("month"))
-    return type_visits(named.withColumn("month", month))
+    return read.withColumn("month", F.when(F.col("month") != F.lit(NULL_PARTITION), F.col("month")))
 
 
 def export_monthly_csv_job(spark: SparkSession, root: str) -> DataFrame:

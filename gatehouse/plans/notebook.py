@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.times import seconds_between, wrap_day
 from gatehouse.functions.bins import bucketize
-from gatehouse.operators.dense import fill_domain
-from gatehouse.operators.ranking import ranking_order, top_frequent, top_k
+from gatehouse.operators.ranking import count_by, ranking_order, top_frequent, top_k
 from gatehouse.operators.replicate import check_replicated, replicate
 from gatehouse.operators.stats import histogram, summarize
 from gatehouse.plans import answer_sql as rs
@@ -249,100 +248,70 @@ def _ranking_rows(name: str, ranked: DataFrame, keys) -> DataFrame:
     )
 
 
-_BIN_COLS = ("lateness_bin", "duration_bin", "party_bin")
-_POTUS_FLAG = "__is_host"
-_SET_COLS = (*VISITOR_KEYS, *VISITEE_KEYS, *_BIN_COLS, _POTUS_FLAG)
+#: The summarized and plotted values: name, histogram parameters, and what a value is divided by before it is binned.
+_VALUES = (("lateness", LATENESS_BINS, 60), ("duration", DURATION_BINS, 60), ("party_size", PARTY_SIZE_BINS, 1))
 
 
-def _set_id(grouped_cols) -> int:
-    # grouping_id(): one bit per column, set when the column is not grouped.
-    return sum((0 if c in grouped_cols else 1) << (len(_SET_COLS) - 1 - i) for i, c in enumerate(_SET_COLS))
+def value_answers(visits: DataFrame, summaries: bool = True) -> DataFrame:
+    """The three histograms, and the three summaries if asked for, as ``(report, position, item, value)``.
 
-
-def question_counts(visits: DataFrame, summaries: bool = True) -> DataFrame:
-    """Every count and summary the questions need, from one scan of the log.
-
-    Each row's lateness, booked length and party size and their bins are
-    computed once; a ``GROUPING SETS`` aggregate (one Expand feeding a partial
-    aggregate in the scan stage, then one shuffle) counts the visitor, host
-    and pair groupings, the three bin columns, the visitors of the host of
-    interest (a flag column grouped with the visitor keys) and a grand total
-    carrying the three summaries; ``summaries=False`` leaves those two sets
-    out, and the summary buffers out of every shuffled row. The grouped
-    counts (one row per group, far fewer than log rows) are checkpointed
-    once; each question then reads its own set (otherwise the optimizer
-    pushes each question's set filter into a separate copy of the scan).
+    One scan of the four columns with times and party sizes; a task sends one
+    row for each bin. The bins, a number set by the parameters, end in one row,
+    which is spread over all positions, so that empty bins appear too.
     """
-    typed = type_visits(visits.select(*VISITOR_KEYS, *VISITEE_KEYS, "appt_start", "appt_end", "toa", "total_people"))
+    typed = type_visits(visits.select("appt_start", "appt_end", "toa", "total_people"))
     values = typed.select(
-        *VISITOR_KEYS,
-        *VISITEE_KEYS,
-        lateness_seconds(typed).alias("__late"),
-        duration_seconds(typed).alias("__dur"),
-        F.col("total_people").alias("__party"),
+        lateness_seconds(typed).alias("lateness"), duration_seconds(typed).alias("duration"), F.col("total_people").cast("long").alias("party_size")
     )
-    binned = values.select(
-        "*",
-        bucketize("__late", *LATENESS_BINS, scale=60).alias("lateness_bin"),
-        bucketize("__dur", *DURATION_BINS, scale=60).alias("duration_bin"),
-        bucketize("__party", *PARTY_SIZE_BINS).alias("party_bin"),
-        F.coalesce(F.col("visitee_last_name") == F.lit(HOST_OF_INTEREST), F.lit(False)).alias(_POTUS_FLAG),
-    )
-    sets = [
-        list(VISITOR_KEYS),
-        list(VISITEE_KEYS),
-        list(PAIR_KEYS),
-        [_BIN_COLS[0]],
-        [_BIN_COLS[1]],
-        [_BIN_COLS[2]],
+    binned = [
+        F.struct(F.lit(name).alias("name"), bucketize(name, *bins, scale=scale).alias("bin"), F.col(name).alias("x")) for name, bins, scale in _VALUES
     ]
-    aggs = [F.grouping_id().alias("__set"), F.count(F.col("last_name")).alias("__named"), F.count(F.lit(1)).alias("__rows")]
-    if summaries:
-        sets += [[_POTUS_FLAG, *VISITOR_KEYS_FML], []]
-        aggs += [
-            agg
-            for v in ("__late", "__dur", "__party")
-            for agg in (F.avg(v).alias(f"{v}_avg"), F.max(v).alias(f"{v}_max"), F.min(v).alias(f"{v}_min"))
-        ]
-    shared_dir(visits.sparkSession)
-    return binned.groupingSets(sets, *_SET_COLS).agg(*aggs).checkpoint(eager=True)
+    per_bin = values.select(F.inline(F.array(*binned))).groupBy("name", "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.count("x").alias("known"), F.sum("x").alias("total"), F.max("x").alias("max"), F.min("x").alias("min")
+    )
+    found = F.when(F.col("bin").isNotNull(), F.struct(F.struct("name", "bin"), "n"))
+    aggs, cells = [F.map_from_entries(F.collect_list(found)).alias("counts")], []
+    for name, (_, _, bins), _ in _VALUES:
+        own = lambda c: F.when(F.col("name") == name, F.col(c))
+        cell = lambda report, position, item, value: F.struct(
+            F.lit(report).alias("report"), position.cast("int").alias("position"), item.alias("item"), value.cast("double").alias("value")
+        )
+        count = lambda i: F.coalesce(F.try_element_at("counts", F.struct(F.lit(name).alias("name"), i.alias("bin"))), F.lit(0))
+        cells.append(F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda i: cell(f"{name}_histogram", i, i.cast("string"), count(i))))
+        if summaries:
+            stats = {"avg": F.try_divide(F.sum(own("total")), F.sum(own("known"))), "max": F.max(own("max")), "min": F.min(own("min"))}
+            aggs += [of.alias(f"{name}_{stat}") for stat, of in stats.items()]
+            cells.append(F.array(*(cell(f"{name}_summary", F.lit(i + 1), F.lit(stat), F.col(f"{name}_{stat}")) for i, stat in enumerate(stats))))
+    return per_bin.agg(*aggs).select(F.inline(F.concat(*cells)))
 
 
-def _ranking_from(counts: DataFrame, name: str, keys, extra_filter: Column | None = None, grouped=None) -> DataFrame:
-    cond = F.col("__set") == _set_id(grouped if grouped is not None else keys)
-    if extra_filter is not None:
-        cond = cond & extra_filter
-    ranked = top_k(counts.where(cond).select(*keys, F.col("__named").alias("n")), keys, 10)
-    return _ranking_rows(name, ranked, keys)
+def pair_counts(visits: DataFrame) -> DataFrame:
+    """Rows with a visitor surname for each visitor-host pair: the counts that all rankings follow from.
 
+    Only these counts, far fewer than log rows, are shuffled with all five
+    keys. They are checkpointed, as each ranking reads them.
+    """
+    shared_dir(visits.sparkSession)
+    return count_by(visits, PAIR_KEYS).checkpoint(eager=True)
 
-def _histogram_from(counts: DataFrame, name: str, col: str, spec) -> DataFrame:
-    _, _, nbins = spec
-    per_bin = counts.where((F.col("__set") == _set_id([col])) & F.col(col).isNotNull()).select(
-        F.col(col).alias("bin"), F.col("__rows").alias("n")
-    )
-    return fill_domain(per_bin, "bin", ["n"], 0, nbins - 1).select(
-        F.lit(name).alias("report"), F.col("bin").alias("position"), F.col("bin").cast("string").alias("item"), "n"
-    )
+
+def _ranking_from(pairs: DataFrame, name: str, keys) -> DataFrame:
+    counts = pairs if len(keys) == len(PAIR_KEYS) else pairs.groupBy(*keys).agg(F.sum("n").alias("n"))
+    return _ranking_rows(name, top_k(counts, keys, 10), keys)
 
 
 def report_suite(visits: DataFrame) -> DataFrame:
     """The six timed reports as one long table ``(report, position, item, n)``.
 
     Rankings give their 1-based rank and keys joined by ``|`` (NULL as empty
-    text); histograms give their bin number. At most 227 rows. All six come
-    from one scan (:func:`question_counts`).
+    text); histograms give their bin number. At most 227 rows. The rankings
+    follow from one count of visitor-host pairs, the histograms from one scan
+    of other columns.
     """
-    counts = question_counts(visits, summaries=False)
-    parts = [
-        _ranking_from(counts, "top_visitors", VISITOR_KEYS),
-        _ranking_from(counts, "top_visitees", VISITEE_KEYS),
-        _ranking_from(counts, "top_pairs", PAIR_KEYS),
-        _histogram_from(counts, "lateness_histogram", "lateness_bin", LATENESS_BINS),
-        _histogram_from(counts, "duration_histogram", "duration_bin", DURATION_BINS),
-        _histogram_from(counts, "party_size_histogram", "party_bin", PARTY_SIZE_BINS),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    pairs = pair_counts(visits)
+    rankings = [_ranking_from(pairs, name, keys) for name, keys in (("top_visitors", VISITOR_KEYS), ("top_visitees", VISITEE_KEYS), ("top_pairs", PAIR_KEYS))]
+    histograms = value_answers(visits, summaries=False).select("report", "position", "item", F.col("value").cast("long").alias("n"))
+    return reduce(DataFrame.unionByName, [*rankings, histograms])
 
 
 def report_suite_job(spark: SparkSession, root: str) -> DataFrame:
@@ -400,47 +369,22 @@ REPORT_SUITE_SCALED_SQL = " UNION ALL ".join(
 
 
 def notebook_questions(visits: DataFrame) -> DataFrame:
-    """All ten questions in one table ``(question, position, item, value)``, from one scan.
+    """All ten questions in one table ``(question, position, item, value)``.
 
     Rankings: position is the rank, item the keys joined by ``|``, value the
     count. Summaries: positions 1-3 are ``avg``, ``max`` and ``min`` (seconds
     for lateness and booked length). Histograms: position and item are the
     bin, value its count.
     """
-    counts = question_counts(visits)
-
-    def as_question(df: DataFrame) -> DataFrame:
-        return df.select(F.col("report").alias("question"), "position", "item", F.col("n").cast("double").alias("value"))
-
-    def summary(name: str, v: str) -> DataFrame:
-        total = counts.where(F.col("__set") == _set_id([]))
-        cells = F.array(
-            *[
-                F.struct(F.lit(i + 1).alias("position"), F.lit(stat).alias("item"), F.col(f"{v}_{stat}").cast("double").alias("value"))
-                for i, stat in enumerate(("avg", "max", "min"))
-            ]
-        )
-        return total.select(F.lit(name).alias("question"), F.explode(cells).alias("s")).select(
-            "question", "s.position", "s.item", "s.value"
-        )
-
-    parts = [
-        as_question(_ranking_from(counts, "top_visitors", VISITOR_KEYS)),
-        as_question(_ranking_from(counts, "top_visitees", VISITEE_KEYS)),
-        as_question(_ranking_from(counts, "top_pairs", PAIR_KEYS)),
-        as_question(
-            _ranking_from(
-                counts, "top_visitors_of_potus", VISITOR_KEYS_FML, F.col(_POTUS_FLAG), grouped=[_POTUS_FLAG, *VISITOR_KEYS_FML]
-            )
-        ),
-        summary("lateness_summary", "__late"),
-        summary("duration_summary", "__dur"),
-        summary("party_size_summary", "__party"),
-        as_question(_histogram_from(counts, "lateness_histogram", "lateness_bin", LATENESS_BINS)),
-        as_question(_histogram_from(counts, "duration_histogram", "duration_bin", DURATION_BINS)),
-        as_question(_histogram_from(counts, "party_size_histogram", "party_bin", PARTY_SIZE_BINS)),
+    pairs = pair_counts(visits)
+    rankings = [
+        _ranking_from(pairs, "top_visitors", VISITOR_KEYS),
+        _ranking_from(pairs, "top_visitees", VISITEE_KEYS),
+        _ranking_from(pairs, "top_pairs", PAIR_KEYS),
+        _ranking_from(rows_for_host(pairs, HOST_OF_INTEREST), "top_visitors_of_potus", VISITOR_KEYS_FML),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    counted = reduce(DataFrame.unionByName, rankings).withColumnRenamed("n", "value").withColumn("value", F.col("value").cast("double"))
+    return counted.unionByName(value_answers(visits)).withColumnRenamed("report", "question")
 
 
 def notebook_questions_job(spark: SparkSession, root: str) -> DataFrame:

@@ -140,24 +140,28 @@ def visit_csv_schema(header: str = HEADER_TITLE) -> StructType:
     return StructType([StructField(name, StringType(), True) for name in header.split(",")])
 
 
-def read_visit_csv(spark: SparkSession, paths: str | list[str], null_tokens: tuple[str, ...] = ()) -> DataFrame:
+def read_visit_csv(
+    spark: SparkSession, paths: str | list[str], null_tokens: tuple[str, ...] = (), folders: tuple[str, ...] = ()
+) -> DataFrame:
     """Read headed visitor-record CSV files into the typed 27-column table.
 
     Fields are bound by position (``enforceSchema``), so both header spellings
     load into the same columns. Short rows are padded with NULL, extra fields
     dropped, and an empty field is NULL. ``null_tokens`` adds the alternative
-    reading in which placeholder words are missing values too.
+    reading in which placeholder words are missing values too. ``folders``
+    names the levels of ``name=value`` folders that the files lie in; their values become columns.
     """
+    schema = StructType(visit_csv_schema().fields + [StructField(name, StringType(), True) for name in folders])
     raw = (
         spark.read.option("header", True)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
         .option("quote", '"')
         .option("escape", '"')
-        .schema(visit_csv_schema())
+        .schema(schema)
         .csv(paths)
     )
-    named = raw.toDF(*VISIT_FIELDS)
+    named = raw.toDF(*VISIT_FIELDS, *folders)
     return type_visits(replace_null_tokens(named, null_tokens))
 
 
