@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows handed to a Python worker at once are cut into slices of about this many bytes.
@@ -34,6 +37,23 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def ship(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Broadcast ``value`` together with the code of its class; the result gives it in a worker.
+
+    Spark pickles broadcast objects by the name of their class, which only workers
+    with this package could resolve. All tasks of a worker process share one object: don't change it.
+    """
+    shared = spark.sparkContext.broadcast([cloudpickle.dumps(value)])
+
+    def load() -> Any:
+        held = shared.value
+        if isinstance(held[0], bytes):
+            held[0] = pickle.loads(held[0])
+        return held[0]
+
+    return load
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches in slices of bounded size, so that long texts do not pile up as Python objects."""
     for batch in batches:

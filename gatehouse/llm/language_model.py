@@ -14,6 +14,7 @@ bounded size; rarer words are looked up by a join.
 
 from __future__ import annotations
 
+import copy
 import os
 import zlib
 from collections import Counter, deque
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.columns import slices
+from gatehouse.llm.columns import ship, slices
 from gatehouse.llm.recurrent import GatedNetwork
 from gatehouse.session import shared_dir
 from gatehouse.sources.tables import read_table
@@ -109,44 +110,46 @@ class Model:
         for e, (tokens, different) in self.tails.items():
             self.spread[e] = np.log10(tokens + different + 1)
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Places and entries of a document's words and its end, and the words without a place."""
+    def encode(self, text: str | None) -> tuple[np.ndarray, list[bytes]]:
+        """Places of a document's words and its end, -1 for words without one, and these words."""
         found = words(text)
         found.append(END)
         places = np.fromiter(map(self.places.get, found, repeat(-1)), np.int32, len(found))
+        return places, [found[i] for i in np.flatnonzero(places[:-1] < 0).tolist()]
+
+    def entries_of(self, places: np.ndarray, rare: list[bytes]) -> np.ndarray:
+        """The network's entries of an encoded document."""
         entries = self.entries[places]
         entries[-1] = 0
-        missing = np.flatnonzero(places[:-1] < 0)
-        rare = [found[i] for i in missing.tolist()]
-        entries[missing] = [*map(tail_entry, rare)]
-        return places, entries, rare
+        entries[np.flatnonzero(places[:-1] < 0)] = [*map(tail_entry, rare)]
+        return entries
 
-    def learn(self, texts: Iterator[str | None]) -> int:
-        """Gradient steps over ``texts``; returns the tokens seen."""
+    def learn(self, network: GatedNetwork, documents: Iterator[tuple[np.ndarray, list[bytes]]]) -> int:
+        """Gradient steps of ``network`` over encoded documents; returns the tokens seen."""
         held, seen, trained = [], 0, 0
-        for text in texts:
-            held.append(self.encode(text)[1])
-            seen += len(held[-1])
+        for places, rare in documents:
+            held.append(self.entries_of(places, rare))
+            seen += len(places)
             if seen - trained >= HELD_TOKENS:
-                self.network.learn(held, RATE)
+                network.learn(held, RATE)
                 held, trained = [], seen
-        self.network.learn(held, RATE)
+        network.learn(held, RATE)
         return seen
 
-    def parts(self, texts: Iterator[str | None]) -> Iterator[tuple]:
-        """For each text: tokens, known ones, sums of log10 for base and score without the rare words, and these words."""
+    def parts(self, documents: Iterator[tuple[np.ndarray, list[bytes]]]) -> Iterator[tuple]:
+        """For each encoded document: tokens, known ones, and sums of log10 for base and score without the rare words."""
 
         def hand_on() -> Iterator[tuple]:
             scores = self.network.log_probabilities([entries for *_, entries in held]) / np.log(10)
-            for (n, known, base, share, rare, _), score in zip(held, scores.tolist()):
-                yield n, known, base, share + score, rare
+            for (n, known, base, share, _), score in zip(held, scores.tolist()):
+                yield n, known, base, share + score
             held.clear()
 
         held, waiting = [], 0
-        for text in texts:
-            places, entries, rare = self.encode(text)
+        for places, rare in documents:
+            entries = self.entries_of(places, rare)
             share = self.share[places].sum() - self.spread[entries].sum()
-            held.append((len(places), int((places >= 0).sum()), self.base[places].sum(), share, rare, entries))
+            held.append((len(places), int((places >= 0).sum()), self.base[places].sum(), share, entries))
             waiting += len(places)
             if waiting >= HELD_TOKENS:
                 yield from hand_on()
@@ -156,6 +159,13 @@ class Model:
 
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     """The model of all rows of ``texts`` (one column) and the table of word counts."""
+    model, counts = start_model(texts)
+    train(model, encode_texts(texts.select(F.lit(None).alias("id"), F.col(texts.columns[0]).alias("text")), model, "id"))
+    return model, counts
+
+
+def start_model(texts: DataFrame) -> tuple[Model, DataFrame]:
+    """The untrained model with the vocabulary of all rows of ``texts`` (one column), and the table of word counts."""
     shared_dir(texts.sparkSession)
     os.environ.setdefault("OMP_NUM_THREADS", "1")
     counts = count_words(texts).checkpoint(eager=True)
@@ -164,11 +174,41 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     frequent = sorted(((bytes(r["word"]), r["c"]) for r in _most_frequent(counts).collect()), key=lambda x: (-x[1], x[0]))
     if END not in dict(frequent):  # more frequent words than documents
         frequent += [(END, r["c"]) for r in counts.where(F.col("word") == F.lit(END)).collect()]
-    model = Model(frequent, by_tail, sum(t for t, _ in by_tail.values()), sum(d for _, d in by_tail.values()))
-    # The start: one task, few documents. Then all tasks from there, over all documents, and their mean.
-    for rows in (texts.limit(START_ROWS).coalesce(1), texts):
-        _train(model, rows)
-    return model, counts
+    return Model(frequent, by_tail, sum(t for t, _ in by_tail.values()), sum(d for _, d in by_tail.values())), counts
+
+
+def encode_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(row, id, places, rare)`` for every row, checkpointed: training and scoring both read it.
+
+    Only the model's vocabulary counts, so it may still be untrained.
+    """
+    shared_dir(docs.sparkSession)
+    load = ship(docs.sparkSession, model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = [load().encode(t) for t in part.column(1).to_pylist()]
+            stops = np.concatenate([[0], np.cumsum([len(places) for places, _ in found])]).astype(np.int32)
+            places = pa.ListArray.from_arrays(stops, np.concatenate([places for places, _ in found]))
+            yield pa.RecordBatch.from_arrays([part.column(0), places, pa.array([rare for _, rare in found], pa.list_(pa.binary()))], ["id", "places", "rare"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, "id long, places array<int>, rare array<binary>")
+    # The checkpoint fixes the row numbers that bring the rare words' counts back.
+    return rows.select(F.monotonically_increasing_id().alias("row"), "*").checkpoint(eager=True)
+
+
+def _documents(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """The encoded documents of a batch with the columns ``places`` and ``rare``."""
+    places = part.column("places")
+    whole, stops = places.flatten().to_numpy(), np.concatenate([[0], np.cumsum(places.value_lengths().to_numpy())])
+    return zip((whole[a:b] for a, b in zip(stops, stops[1:])), part.column("rare").to_pylist())
+
+
+def train(model: Model, encoded: DataFrame) -> None:
+    """Train the network: a start in one task on few documents, then in all tasks over all documents, and their mean."""
+    rows = encoded.select("places", "rare")
+    for some in (rows.limit(START_ROWS).coalesce(1), rows):
+        _train(model, some)
 
 
 def _most_frequent(counts: DataFrame) -> DataFrame:
@@ -190,14 +230,14 @@ def _most_frequent(counts: DataFrame) -> DataFrame:
 
 def _train(model: Model, rows: DataFrame) -> None:
     """Train a copy of the network in every task of ``rows`` and take over their mean, weighted by tokens."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    load = ship(rows.sparkSession, model)
     names = list(model.network.p)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        seen = own.learn(t for part in slices(batches) for t in part.column(0).to_pylist())
+        network = copy.deepcopy(load().network)
+        seen = load().learn(network, (d for part in batches for d in _documents(part)))
         if seen:
-            flat = np.concatenate([own.network.p[n].ravel() for n in names]).astype(float) * seen
+            flat = np.concatenate([network.p[n].ravel() for n in names]).astype(float) * seen
             places = pa.array(np.arange(-1, len(flat)))
             yield pa.RecordBatch.from_arrays([places, pa.array(np.concatenate([[seen], flat]))], ["at", "x"])
 
@@ -218,28 +258,30 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, id_col: str =
     text by word counts alone and by the model. NULL and empty texts consist
     of their end. Repeated rows are scored as often as they come.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["id", "n_tokens", "n_known", "base", "score", "rare"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
+    return score_encoded(encode_texts(docs, model, id_col, text_col), model, counts, id_col)
+
+
+def score_encoded(encoded: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """:func:`score_texts` for documents that are encoded already."""
+    load = ship(encoded.sparkSession, model)
+    names = ["row", "id", "n_tokens", "n_known", "base", "score"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: deque = deque()
 
-        def texts() -> Iterator[str | None]:
-            for part in slices(batches):
-                ids.extend(part.column(0).to_pylist())
-                yield from part.column(1).to_pylist()
+        def documents() -> Iterator[tuple[np.ndarray, list[bytes]]]:
+            for part in batches:
+                ids.extend(zip(part.column("row").to_pylist(), part.column("id").to_pylist()))
+                yield from _documents(part)
 
-        found = shared.value.parts(texts())
+        found = load().parts(documents())
         while rows := list(islice(found, HANDED_ON)):
-            columns = zip(*((ids.popleft(), *row) for row in rows))
+            columns = zip(*((*ids.popleft(), *row) for row in rows))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    schema = "id long, n_tokens long, n_known long, base double, score double, rare array<binary>"
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
-    # The checkpoint fixes the row numbers that bring the rare words' counts back.
-    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    rare = rows.select("row", F.explode("rare").alias("word")).join(counts, "word")
+    rows = encoded.mapInArrow(run, "row long, id long, n_tokens long, n_known long, base double, score double")
+    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word")
     added = rare.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("c") + 1)).alias("gain"))
     more, gain = F.coalesce("more", F.lit(0)), F.coalesce("gain", F.lit(0.0))
     every = float(np.log10(model.total + model.distinct + 1))
@@ -256,8 +298,10 @@ def language_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every stored document; a seventh of the ids is held out from the training."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    model, counts = fit(docs.where(~held_out).select("text"))
-    scored = score_texts(docs, model, counts)
+    model, counts = start_model(docs.where(~held_out).select("text"))
+    encoded = encode_texts(docs, model)
+    train(model, encoded.withColumnRenamed("id", "doc_id").where(~held_out))
+    scored = score_encoded(encoded, model, counts)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.columns import slices
+from gatehouse.llm.columns import ship, slices
 from gatehouse.session import shared_dir
 from gatehouse.sources.tables import read_table
 
@@ -199,11 +199,11 @@ def score_texts(docs: DataFrame, grammar: Grammar, text_col: str = "text") -> Da
     NULL and empty texts have nothing to weigh and get the lowest score.
     Columns of ``docs`` with these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(grammar)
+    load = ship(docs.sparkSession, grammar)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        grammar = shared.value
+        grammar = load()
         grammar.start()
         for texts in batches:
             yield pa.array([grammar.score(t.as_py()) for t in texts], pa.float64())
