@@ -26,20 +26,25 @@ def shuffled_shards(
 ) -> DataFrame:
     """Every row of ``docs`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (0, 1, ... in its shard).
 
-    All columns come along, whole. The scatter goes by ``id_col``, which
-    should be nearly unique: rows that share an id share a bucket. NULL texts
-    and ids are rows like others. Columns of ``docs`` called ``shard`` or
-    ``slot`` are replaced. An empty table gives an empty result.
+    All columns come along, whole. The scatter goes by id and text, so only
+    rows that repeat both are sure to share a bucket. The same rows and seed
+    give the same places, however the input is partitioned and whichever task
+    has to run again. NULL texts and ids are rows like others. Columns of
+    ``docs`` called ``shard`` or ``slot`` are replaced. An empty table gives an
+    empty result.
     """
     docs = docs.drop("shard", "slot")
     row = free_name(docs, "row")
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + F.lit(64))).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
-    dealt = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(buckets))
+    dealt = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(buckets))
     sizes = docs.groupBy(dealt.alias("b")).agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each bucket
     offsets = sizes.select("b", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    mixed = docs.select(dealt.alias("b"), F.struct(*docs.columns).alias(row)).groupBy("b").agg(F.shuffle(F.collect_list(row), seed).alias("rows"))
+    # Rows reach a bucket in any order; a fixed one makes its shuffle repeatable. Maps have no hash.
+    hashed = [f.name for f in docs.schema.fields if "map<" not in f.dataType.simpleString()]
+    scattered = docs.select(dealt.alias("b"), F.xxhash64(*hashed).alias("h"), F.struct(*docs.columns).alias(row)).repartition(buckets, "b")
+    mixed = scattered.sortWithinPartitions("b", "h").groupBy("b").agg(F.shuffle(F.collect_list(row), seed).alias("rows"))
     place = (F.col("offset") + F.col("at")).alias("place")
     placed = mixed.join(offsets, "b").select("offset", F.posexplode("rows").alias("at", row)).select(place, row)
     return placed.select(

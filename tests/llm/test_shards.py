@@ -31,3 +31,16 @@ def test_repeated_null_ids_and_empty_table(spark):
     got = shuffled_shards(docs, shards=2, bucket_bytes=10).collect()
     assert sorted(Counter(r.shard for r in got).values()) == [4, 5]
     assert shuffled_shards(docs.where("false")).collect() == []
+
+
+def test_places_do_not_depend_on_the_input_partitions(spark):
+    rows = [(None if i % 3 == 0 else i // 2, f"text {i % 700}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    places = lambda df: sorted((str(r) for r in shuffled_shards(df, shards=5, bucket_bytes=9_000).collect()))
+    assert places(docs.repartition(1)) == places(docs.repartition(7, "text")) == places(docs.orderBy("text").coalesce(3))
+
+
+def test_rows_without_an_id_spread_over_the_buckets(spark):
+    docs = spark.createDataFrame([(None, f"text {i}") for i in range(1000)], "doc_id long, text string")
+    plan = shuffled_shards(docs, bucket_bytes=2_000)
+    assert plan.count() == 1000 and plan.select("shard", "slot").distinct().count() == 1000
