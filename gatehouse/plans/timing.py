@@ -23,6 +23,7 @@ def timing_study(spark: SparkSession, paths: str | list[str], factors: tuple[int
     visits = load_visits(spark, paths, cache=True)
     rows = []
     try:
+        report_suite(visits).collect()  # untimed: the first run also fills the cache and compiles code
         for factor in factors:
             copied = replicate(visits, factor)
             n_rows = check_replicated(visits, copied, factor)
