@@ -102,6 +102,43 @@ def test_keys_without_digits_and_passwords_of_any_kind(spark, forest):
         assert got >= set(enumerate(cases.values()))
         masked = [r.text for r in secrets.mask_secrets(docs, judge).orderBy("doc_id").collect()]
         assert not [t for t, value in zip(masked[:-1], cases.values()) if value in t]
-        assert masked[-1] == "password=[SECRET] concatenates a [SECRET]"
+        assert masked[-1] == "password=[SECRET] concatenates a cat"
     plain = documents(spark, ["The password: required by all", "token = None", "token = get_token(x)", "a secret of the house", "Author: Smith"])
     assert secrets.find_secrets(plain, None).collect() == []
+
+
+def test_ordinary_words_and_code_stay(spark, forest):
+    texts = ["token = line\nfor line in lines", "auth=request.user", "password=the cat and the dog", "secret = value of the line"]
+    docs = documents(spark, texts + ["the line of a value"] * 3)
+    for judge in (None, forest):
+        got = [r.text for r in secrets.mask_secrets(docs, judge).orderBy("doc_id").collect()]
+        assert got[0].endswith("\nfor line in lines") and got[1] == texts[1]
+        assert got[2] == "password=[SECRET] cat and the dog"
+    assert [r.id for r in secrets.find_secrets(docs, None).collect()] == [2]
+
+
+def test_the_report_shows_no_other_secret(spark, forest):
+    a, b = (made_up(random.Random(i), "issued")[1] for i in (11, 12))
+    found = secrets.find_secrets(documents(spark, [f"keys {a} {b}, end"]), forest).collect()
+    assert {(r.value, r.before, r.after) for r in found} == {(a, "keys ", " "), (b, " ", ", end")}
+
+
+def test_the_forest_decides_unclear_cases(spark):
+    """Labelled by hand: bare hexadecimal keys are secrets in one review and digests in the other."""
+    rng = random.Random(13)
+    runs = ["".join(rng.choice("0123456789abcdef") for _ in range(39)) + "7" for _ in range(60)]
+    docs = documents(spark, [f"see {r} there" for r in runs])
+    words = secrets.ordinary_words(docs)
+    found = secrets.candidates(docs).select("value", "before", "after")
+    mails = spark.createDataFrame([(f"a{i}.{i}@mail.example.com", "to ", " now") for i in range(60)], found.schema)
+    for secret in (1.0, 0.0):
+        review = found.selectExpr("*", f"double({secret}) label").union(mails.selectExpr("*", f"double({1 - secret}) label"))
+        assert secrets.find_secrets(docs, secrets.train(review, words)).count() == (60 if secret else 0)
+    assert secrets.find_secrets(docs, None).count() == 0
+
+
+def test_a_text_of_many_secrets(spark, forest):
+    rng = random.Random(14)
+    keys = [made_up(rng, "issued")[1] for _ in range(3000)]
+    docs = documents(spark, [" and ".join(keys)])
+    assert secrets.mask_secrets(docs, forest).first().text == " and ".join([secrets.MASK] * 3000)
