@@ -50,7 +50,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with keys, tokens and passwords masked; ``n_chars`` follows the text."""
-    masked = secrets.mask_secrets(docs, secrets.trained_on(docs))
+    # Much smaller than the texts, and read for training and for masking.
+    found = secrets.candidates(docs).checkpoint()
+    masked = secrets.mask_secrets(docs, secrets.trained_on(docs, found=found), found=found)
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
