@@ -16,7 +16,7 @@ from __future__ import annotations
 import html as entities
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
@@ -32,11 +32,26 @@ from gatehouse.sources.tables import read_table
 #: Elements whose content is never text.
 _RAW = "script|style|noscript|template|title|svg|iframe|object|textarea"
 #: Elements beside the article.
-_BESIDE = frozenset("nav footer aside form menu dialog select button".split())
-#: Class names, ids and roles of such elements, by their words.
+_BESIDE = frozenset("nav footer aside menu dialog select button".split())
+#: Class names, ids and roles of such elements; a name may also join several of these words.
 _BESIDE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus footer header menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus footer form header menu nav navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing of their own in such a name, as in ``site-footer`` or ``comment-list``.
+_NEUTRAL = frozenset("area bar block bottom box container global inner left links list main page panel primary right secondary section site top wrap wrapper".split())
+#: Names of elements whose articles are not the page's own.
+_OTHERS = frozenset("comment comments disqus related".split())
+#: Names that hide a part of a line too.
+_ADS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+#: Elements that end an open one of the named kinds, up to the element that holds them all.
+_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table"))),
+    "tr": (("tr",), ("table",)),
+}
+#: Elements that can stand inside a paragraph without ending it, beside those that do not end a line.
+_IN_PARAGRAPH = frozenset("area audio br button canvas embed img input link map meta meter output param picture progress select source track video".split())
 #: Elements that do not end a line.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -47,15 +62,35 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
-INSIDE, OPEN, BESIDE = 0, 1, 2
+_MAIN = re.compile(r"""\brole\s*=\s*["']?main\b""", re.I)
+
+INSIDE, OPEN, BESIDE, HELD = 0, 1, 2, 3
+
+
+def _names(attributes: str) -> set[str]:
+    """The words of the class names, ids and roles that mark an element as beside the article."""
+    found: set[str] = set()
+    for values in _NAMES.findall(attributes) if attributes else ():
+        for name in "".join(values).lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if words <= _BESIDE_NAMES | _NEUTRAL:
+                found |= words & _BESIDE_NAMES
+    return found
 
 
 def page_lines(html: str | None) -> list[tuple[str, int]]:
-    """The non-empty lines of a page in order, each ``INSIDE`` an article, ``BESIDE`` it, or ``OPEN``."""
+    """The non-empty lines of a page in order, each ``INSIDE`` an article, ``BESIDE`` it, or ``OPEN``.
+
+    An article inside a form or an element named like a sidebar is the page's
+    own if the page has no other and less text elsewhere. Elements without an end tag end as in HTML.
+    """
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    stack: list[tuple[str, int]] = []
-    state = OPEN
+    # Open elements, each with the state around it and whether an article found there may be the page's own.
+    stack: list[tuple[str, int, bool]] = []
+    state, own = OPEN, True
+    # An advert inside a line: its tag, how many of this tag are open in it, and how many elements are around it.
+    hidden: tuple[str, int, int] | None = None
 
     def end_line() -> None:
         if parts:
@@ -63,37 +98,65 @@ def page_lines(html: str | None) -> list[tuple[str, int]]:
                 lines.append((text, state))
             parts.clear()
 
+    def close(depth: int) -> None:
+        """End all elements beyond the first ``depth``."""
+        nonlocal state, own, hidden
+        if depth < len(stack):
+            _, state, own = stack[depth]
+            del stack[depth:]
+            if hidden and depth < hidden[2]:
+                hidden = None
+
     at, source = 0, html or ""
     for m in _MARKUP.finditer(source):
-        if m.start() > at:
+        if m.start() > at and not hidden:
             parts.append(source[at : m.start()])
         at = m.end()
         if not m[3]:
             continue
         tag = m[3].lower()
         if tag in _INLINE:
+            if hidden and tag == hidden[0]:
+                n = hidden[1] + (-1 if m[2] else 1)
+                hidden = (tag, n, hidden[2]) if n else None
+            elif not hidden and not m[2] and m[4] and not _ADS.isdisjoint(_names(m[4])):
+                hidden = (tag, 1, len(stack))
             continue
         end_line()
-        if tag in _VOID or m[4].endswith("/"):
-            continue
         if m[2]:
-            if any(t == tag for t, _ in stack):
-                while True:
-                    t, state = stack.pop()
-                    if t == tag:
-                        break
+            close(next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), len(stack)))
+            continue
+        if stack and stack[-1][0] == "p" and tag not in _IN_PARAGRAPH:
+            close(len(stack) - 1)
+        if tag in _ENDS:
+            ended, holders = _ENDS[tag]
+            i = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in ended or stack[i][0] in holders), -1)
+            if i >= 0 and stack[i][0] in ended:
+                close(i)
+        if tag in _VOID or m[4].endswith("/"):
             continue
-        stack.append((tag, state))
-        if state != BESIDE:
-            names = {w for found in _NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())} if m[4] else ()
-            if tag in _BESIDE or tag == "header" and state == OPEN or tag not in ("html", "body") and not _BESIDE_NAMES.isdisjoint(names):
-                state = BESIDE
-            elif tag in ("article", "main") or "main" in names and "role" in m[4].lower():
+        stack.append((tag, state, own))
+        names = _names(m[4])
+        if state != OPEN:
+            # The header of an article holds its headline.
+            names.discard("header")
+        if tag in ("article", "main") or _MAIN.search(m[4]):
+            if state == OPEN:
                 state = INSIDE
-    if at < len(source):
+            elif state == BESIDE and own:
+                state = HELD
+        elif tag in _BESIDE or not _OTHERS.isdisjoint(names):
+            state, own = BESIDE, False
+        elif state != BESIDE and tag not in ("html", "body") and (tag == "form" or tag == "header" and state == OPEN or names):
+            state, own = BESIDE, state == OPEN
+    if at < len(source) and not hidden:
         parts.append(source[at:])
     end_line()
-    return lines
+    size = Counter[int]()
+    for text, s in lines:
+        size[s] += len(text)
+    held = INSIDE if not size[INSIDE] and size[HELD] > size[OPEN] else BESIDE
+    return [(text, held if s == HELD else s) for text, s in lines]
 
 
 def common_lines(a: Sequence[int], b: Sequence[int]) -> list[int]:

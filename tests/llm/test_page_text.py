@@ -1,7 +1,7 @@
 import random
 from itertools import combinations
 
-from gatehouse.llm.page_text import common_lines, extract_text, page_lines
+from gatehouse.llm.page_text import BESIDE, INSIDE, common_lines, extract_text, page_lines
 
 #: A page made up for these tests, with each kind of thing beside the article.
 FULL = """<!DOCTYPE html><html><head><title>T</title><style>p{margin:0}</style><script>var t="</p><p>x</p>";</script></head><body>
@@ -29,6 +29,32 @@ def test_marked_pages(spark):
     assert extract_text(df.where("false")).collect() == []
 
 
+def main_text(html):
+    lines = page_lines(html)
+    wanted = min((s for _, s in lines), default=INSIDE)
+    return " ".join(t for t, s in lines if s == wanted and s != BESIDE)
+
+
+def test_marks_take_nothing_of_the_article():
+    """Markup made up after common page templates."""
+    cases = {
+        '<div class="content has-sidebar"><article><p>One</p></article></div>': "One",
+        '<form id="f"><div>Menu</div><article><p>The whole text</p></article></form>': "The whole text",
+        '<div class="page sidebar"><article><p>One</p><aside>Two</aside></article></div>': "One",
+        '<article><div class="article-header"><h1>Head</h1></div><div class="header"><h2>Sub</h2></div><p>One</article>': "Head Sub One",
+        '<p class="notice">Ad<p>One<p>Two': "One Two",
+        '<ul><li class="ad">Ad<li>One<ul><li>Two</ul><li>Three</ul>': "One Two Three",
+        '<table><tr><td class="ad">Ad<td>One<tr><td>Two</table>': "One Two",
+        '<article><p>One <span class="ad">buy <span>this</span> now</span> two <i class="x">three</i></p></article>': "One two three",
+        '<article><p>One <span class="ad">buy<p>Two</article>': "One Two",
+        '<article>One</article><div id="comments"><article>First!</article></div>': "One",
+        '<div>The text of the page</div><div class="sidebar"><article>Teaser</article></div>': "The text of the page",
+        '<div class="comment-list"><article>First!</article></div><p>One': "One",
+        '<div class="site-footer">Imprint</div><p>One<img class="ad">two<br>three': "One two three",
+    }
+    assert {html: main_text(html) for html in cases} == cases
+
+
 def test_lines_shared_with_the_nearest_page_go(spark):
     """Pages without marks: one site repeats its menu and footer, another shares them with nobody."""
     site = [("http://s/%s/%d" % (part, i), open_page("Menu", part, f"Text {part} {i}", "More", f"End {i}", "Imprint")) for part in "xy" for i in range(4)]
