@@ -22,6 +22,15 @@ def replicate(df: DataFrame, factor: int) -> DataFrame:
     return df.withColumn(_COPY, F.explode(F.sequence(F.lit(1), F.lit(factor)))).drop(_COPY)
 
 
+def deal_out(df: DataFrame) -> DataFrame:
+    """The same rows, dealt evenly over ``spark.sql.shuffle.partitions`` tasks.
+
+    Copies multiply the work of a task: a table in few or uneven files would
+    leave most cores waiting for the longest one.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *df.columns)
+
+
 def check_replicated(original: DataFrame, copied: DataFrame, factor: int) -> int:
     """Fail unless ``copied`` has exactly ``factor`` times the rows of ``original``.
 

@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatehouse.functions.times import seconds_between, wrap_day
+from gatehouse.functions.times import whole_seconds_between, wrap_day
 from gatehouse.functions.bins import bucketize
 from gatehouse.operators.ranking import count_by, ranking_order, top_frequent, top_k
-from gatehouse.operators.replicate import check_replicated, replicate
+from gatehouse.operators.replicate import check_replicated, deal_out, replicate
 from gatehouse.operators.stats import histogram, summarize
 from gatehouse.plans import answer_sql as rs
 from gatehouse.session import shared_dir
@@ -39,12 +39,12 @@ def typed_log(spark: SparkSession, root: str) -> DataFrame:
 
 def lateness_seconds(df: DataFrame) -> Column:
     """Arrival minus appointment start in whole seconds; positive is late."""
-    return seconds_between(F.col("appt_start"), F.col("toa"))
+    return whole_seconds_between(F.col("appt_start"), F.col("toa"))
 
 
 def duration_seconds(df: DataFrame) -> Column:
     """Booked end minus start in whole seconds; negative when the end is before the start."""
-    return seconds_between(F.col("appt_start"), F.col("appt_end"))
+    return whole_seconds_between(F.col("appt_start"), F.col("appt_end"))
 
 
 # ---------------------------------------------------------------- rankings
@@ -250,24 +250,33 @@ def _ranking_rows(name: str, ranked: DataFrame, keys) -> DataFrame:
 
 #: The summarized and plotted values: name, histogram parameters, and what a value is divided by before it is binned.
 _VALUES = (("lateness", LATENESS_BINS, 60), ("duration", DURATION_BINS, 60), ("party_size", PARTY_SIZE_BINS, 1))
+#: The log columns that these values come from.
+VALUE_COLUMNS = ("appt_start", "appt_end", "toa", "total_people")
 
 
 def value_answers(visits: DataFrame, summaries: bool = True) -> DataFrame:
     """The three histograms, and the three summaries if asked for, as ``(report, position, item, value)``.
 
-    One scan of the four columns with times and party sizes; a task sends one
-    row for each bin. The bins, a number set by the parameters, end in one row,
+    One scan of the four columns with times and party sizes. Rows are counted by
+    their three bins together, one update for each row; these counts are then
+    split by value. The bins, a number set by the parameters, end in one row,
     which is spread over all positions, so that empty bins appear too.
     """
-    typed = type_visits(visits.select("appt_start", "appt_end", "toa", "total_people"))
+    typed = type_visits(visits.select(*VALUE_COLUMNS))
     values = typed.select(
         lateness_seconds(typed).alias("lateness"), duration_seconds(typed).alias("duration"), F.col("total_people").cast("long").alias("party_size")
     )
-    binned = [
-        F.struct(F.lit(name).alias("name"), bucketize(name, *bins, scale=scale).alias("bin"), F.col(name).alias("x")) for name, bins, scale in _VALUES
+    binned = values.select("*", *(bucketize(name, *bins, scale=scale).alias(f"{name}_bin") for name, bins, scale in _VALUES))
+    stats_of = {"known": (F.count, F.sum), "total": (F.sum, F.sum), "max": (F.max, F.max), "min": (F.min, F.min)} if summaries else {}
+    together = binned.groupBy(*(f"{name}_bin" for name, *_ in _VALUES)).agg(
+        F.count(F.lit(1)).alias("n"), *(of(name).alias(f"{name}_{stat}") for name, *_ in _VALUES for stat, (of, _) in stats_of.items())
+    )
+    split = [
+        F.struct(F.lit(name).alias("name"), F.col(f"{name}_bin").alias("bin"), "n", *(F.col(f"{name}_{stat}").alias(stat) for stat in stats_of))
+        for name, *_ in _VALUES
     ]
-    per_bin = values.select(F.inline(F.array(*binned))).groupBy("name", "bin").agg(
-        F.count(F.lit(1)).alias("n"), F.count("x").alias("known"), F.sum("x").alias("total"), F.max("x").alias("max"), F.min("x").alias("min")
+    per_bin = together.select(F.inline(F.array(*split))).groupBy("name", "bin").agg(
+        F.sum("n").alias("n"), *(merge(stat).alias(stat) for stat, (_, merge) in stats_of.items())
     )
     found = F.when(F.col("bin").isNotNull(), F.struct(F.struct("name", "bin"), "n"))
     aggs, cells = [F.map_from_entries(F.collect_list(found)).alias("counts")], []
@@ -322,13 +331,20 @@ def report_suite_scaled(visits: DataFrame, factors=SUITE_FACTORS) -> DataFrame:
     """The suite on the log copied ``f`` times for each factor, with a ``factor`` column.
 
     Each copied table is checked to hold exactly ``f`` times the rows before
-    its reports are built; a mismatch fails the job.
+    its reports are built; a mismatch fails the job. The columns that the
+    reports read are typed once and cached, so that no copy is parsed again; the cache is released at the end.
     """
+    shared_dir(visits.sparkSession)
+    typed = type_visits(deal_out(visits.select(*PAIR_KEYS, *VALUE_COLUMNS))).persist()
     out = []
-    for f in factors:
-        copied = replicate(visits, f)
-        check_replicated(visits, copied, f)
-        out.append(report_suite(copied).select(F.lit(f).cast("int").alias("factor"), "*"))
+    try:
+        for f in factors:
+            copied = replicate(typed, f)
+            check_replicated(typed, copied, f)
+            reports = report_suite(copied).checkpoint(eager=True)  # at most 227 rows
+            out.append(reports.select(F.lit(f).cast("int").alias("factor"), "*"))
+    finally:
+        typed.unpersist()
     return reduce(DataFrame.unionByName, out)
 
 

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from gatehouse.functions.bins import bucketize
-from gatehouse.functions.times import parse_appointment_time, parse_arrival_time, seconds_between, wrap_day
+from gatehouse.functions.times import parse_appointment_time, parse_arrival_time, seconds_between, whole_seconds_between, wrap_day
 from gatehouse.operators.ranking import count_by, top_k
 from gatehouse.operators.replicate import replicate
 from gatehouse.operators.stats import histogram, summarize
@@ -63,6 +63,8 @@ def test_differences_ignore_daylight_saving(spark):
     secs = df.select(seconds_between(parse_appointment_time("a"), parse_appointment_time("b")).alias("s"))
     assert [r[0] for r in secs.collect()] == [7200, -300]
     assert [r[0] for r in secs.select(wrap_day("s")).collect()] == [7200, 86100]
+    whole = df.select(whole_seconds_between(parse_appointment_time("a"), parse_appointment_time("b")).alias("s"))
+    assert [r[0] for r in whole.collect()] == [7200, -300]
 
 
 @pytest.mark.parametrize(
