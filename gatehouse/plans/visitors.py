@@ -18,8 +18,10 @@ from gatehouse.sources.visit_files import union_positional
 
 #: Parts of a visitor's name in order of comparison.
 NAME = ("last_name", "first_name", "middle_initial")
-#: Most visitors of a party that are paired in one task.
+#: Visitors of a party that are listed in one row when they are paired.
 BLOCK = 64
+#: Pairs of visitors under one appointment that a task counts, about.
+PAIRS_PER_TASK = 4_000_000
 
 
 def visitor_companions(visits: DataFrame, least: int = 3, block: int = BLOCK) -> DataFrame:
@@ -27,23 +29,33 @@ def visitor_companions(visits: DataFrame, least: int = 3, block: int = BLOCK) ->
 
     Before anyone is paired, appointments with one visitor drop out, then
     visitors with fewer than ``least`` of the others: that removes most of a large tour. What is left of a
-    large party is dealt into blocks, and each two blocks meet in a group of
-    their own, so no task forms all pairs of a party.
+    large party is dealt into blocks, and each visitor meets each block in a group of
+    its own, so no task forms all pairs of a party. Visitors are numbered, and a
+    visitor is sent once with the numbers of a whole block: pairs are formed
+    only where they are counted, never shuffled one by one.
     """
+    spark = visits.sparkSession
+    shared_dir(spark)
     visitor = F.struct(*NAME).alias("visitor")
     listed = visits.where(F.col("last_name").isNotNull() & F.col("uin").isNotNull()).select("uin", visitor).distinct()
     shared = listed.groupBy("uin").agg(F.count(F.lit(1)).alias("party")).where("party > 1").select("uin")
     among = listed.join(shared, "uin", "left_semi")
-    often = among.groupBy("visitor").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= least).select(F.col("visitor").alias("who"))
-    left = among.join(often, F.col("visitor").eqNullSafe(F.col("who")), "left_semi")
-    sizes = left.groupBy("uin").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    dealt = left.join(sizes, "uin").withColumn("own", F.pmod(F.xxhash64("visitor"), "blocks").cast("int"))
-    # Blocks i and j of a party meet once, i <= j: the first visitor comes from i, the second from j.
-    first = dealt.select("uin", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"), F.col("visitor").alias("x"))
-    second = dealt.select("uin", F.explode(F.sequence(F.lit(0), "own")).alias("i"), F.col("own").alias("j"), F.col("visitor").alias("y"))
-    pairs = first.join(second, ["uin", "i", "j"]).where((F.col("i") < F.col("j")) | (F.col("x") < F.col("y")))
-    counted = pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
-    return counted.where(F.col("shared") >= least).select(*(F.col(f"{p}.{c}").alias(f"{p}_{c}") for p in "ab" for c in NAME), "shared")
+    often = among.groupBy("visitor").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= least)
+    # The checkpoint keeps the numbers as they are.
+    numbered = often.select(F.col("visitor").alias("who"), F.monotonically_increasing_id().alias("id")).checkpoint(eager=True)
+    left = among.join(numbered, F.col("visitor").eqNullSafe(F.col("who"))).select("uin", "id").checkpoint(eager=True)
+    parties = left.groupBy("uin").agg(F.count(F.lit(1)).alias("party"))
+    n_pairs = parties.agg(F.sum(F.col("party") * (F.col("party") - 1) / 2)).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_pairs / PAIRS_PER_TASK))
+    dealt = left.join(parties.where("party > 1"), "uin").select("uin", "id", F.ceil(F.col("party") / block).cast("int").alias("blocks"))
+    blocks = dealt.groupBy("uin", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("j")).agg(F.collect_list("id").alias("ids"))
+    one = dealt.select("uin", F.col("id").alias("x"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
+    met = one.join(blocks, ["uin", "j"]).select("x", F.filter("ids", lambda y: y > F.col("x")).alias("ys")).where(F.size("ys") > 0)
+    pairs = met.repartition(tasks, "x").select("x", F.explode("ys").alias("y"))
+    counted = pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= least)
+    named = counted.join(numbered.select(F.col("id").alias("x"), F.col("who").alias("p")), "x").join(numbered.select(F.col("id").alias("y"), F.col("who").alias("q")), "y")
+    ordered = named.select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"), "shared")
+    return ordered.select(*(F.col(f"{p}.{c}").alias(f"{p}_{c}") for p in "ab" for c in NAME), "shared")
 
 
 def visitor_companions_job(spark: SparkSession, root: str) -> DataFrame:

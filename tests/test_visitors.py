@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
@@ -44,6 +45,12 @@ def test_companions(spark, block):
     assert len(got) == len(set(got)) and set(got) == want and len(want) > 100
 
 
+def test_companions_are_counted_where_they_are_paired(spark):
+    plan = visitors.visitor_companions(log(spark, records(2, n=200)))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(x#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(\w+#\d+L?, \w+#\d+L?, \d+\), ENSURE_REQUIREMENTS.*\n.*HashAggregate\(.*partial_count", plan)
+
+
 def one_typing_error(a, b):
     letters = set(a + b)
     made = {a[:i] + a[i + 1 :] for i in range(len(a))} | {a[:i] + c + a[i + j :] for i in range(len(a) + 1) for j in (0, 1) for c in letters}
