@@ -206,25 +206,13 @@ def latest_per_record(visits: DataFrame) -> DataFrame:
 
     Latest means the greatest release date (unparseable or NULL is earliest),
     then the greatest source file; remaining ties go to the row smallest in the
-    other columns, NULL first. Two partial aggregates: the winning
-    (date, file) per key, then the smallest row among those matching it, so a
-    key with many versions never gathers them in one task.
+    other columns, NULL first. Each row is shuffled once and nothing is sorted
+    before that: the versions of a record meet in one task, which keeps the first.
     """
-    sentinel = F.lit(-(10**9)).cast("long")
-    with_day = visits.withColumn("__day", F.coalesce(release_day(F.col("release_date")).cast("long"), sentinel))
-    keys = [F.col(k) for k in RECORD_KEY]
-    best = with_day.groupBy(*keys).agg(F.max(F.struct(F.col("__day"), F.col("source_file"))).alias("__best"))
-    best = best.select(*[F.col(k).alias(f"__key_{k}") for k in RECORD_KEY], "__best")
-    cond = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in RECORD_KEY]
-    matched = (
-        with_day.join(best, cond, "inner")
-        .where((F.col("__day") == F.col("__best.__day")) & (F.col("source_file") == F.col("__best.source_file")))
-        .select(*visits.columns)
-    )
-    rest = [c for c in visits.columns if c not in RECORD_KEY]
-    order = F.struct(*[x for c in rest for x in (F.col(c).isNotNull().alias(f"{c}__set"), F.col(c))])
-    picked = matched.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in visits.columns]), order).alias("__row"))
-    return picked.select("__row.*")
+    rest = [F.col(c).asc_nulls_first() for c in visits.columns if c not in RECORD_KEY]
+    latest = Window.partitionBy(*RECORD_KEY).orderBy(F.col("__day").desc_nulls_last(), F.col("source_file").desc_nulls_last(), *rest)
+    dealt = visits.repartition(*RECORD_KEY).withColumn("__day", release_day(F.col("release_date")))
+    return dealt.withColumn("__place", F.row_number().over(latest)).where("__place = 1").select(*visits.columns)
 
 
 def merge_release(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -83,3 +83,8 @@ def test_upsert_is_order_free(spark, sf0001):
 def test_release_changes(spark, sf001, odd_dir):
     for root in (sf001, odd_dir):
         assert_same_rows(ingest.release_changes_job(spark, root), ingest.RELEASE_CHANGES_SQL, root)
+
+
+def test_upsert_shuffles_each_row_once(spark, sf0001):
+    plan = ingest.latest_per_record(visit_log(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
