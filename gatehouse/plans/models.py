@@ -50,19 +50,21 @@ NUMERIC = (
     "is_potus",
     "log_uin_rows",
 )
+# What names a booked visitor in the result.
+BOOKED = ("uin", "first_name", "last_name", "middle_initial", "appt_start")
 
 
 def booking_features(typed: DataFrame) -> DataFrame:
     """Per-row features known at booking time, plus ``label`` (1 when no arrival is recorded).
 
-    Arrival, departure, badge, edit and release columns are not used.
+    Arrival, departure, badge, edit and release columns are not used. Rows meet
+    the size of their appointment with their features only, not with all columns.
     """
     uin_rows = typed.where(F.col("uin").isNotNull()).groupBy("uin").agg(F.count(F.lit(1)).alias("__uin_rows"))
     lead = seconds_between("appt_made", "appt_start") / F.lit(86400.0)
     booked = seconds_between("appt_start", "appt_end") / F.lit(3600.0)
-    return (
-        typed.join(uin_rows, "uin", "left")
-        .withColumn("month", month_text("appt_start"))
+    booked_rows = (
+        typed.withColumn("month", month_text("appt_start"))
         .withColumn("cancelled", F.col("appt_cancel").isNotNull().cast("double"))
         .withColumn("lead_missing", lead.isNull().cast("double"))
         .withColumn("lead_days", F.coalesce(F.signum(lead) * F.log1p(F.abs(lead)), F.lit(0.0)))
@@ -72,10 +74,12 @@ def booking_features(typed: DataFrame) -> DataFrame:
         .withColumn("start_hour", F.hour("appt_start").cast("double"))
         .withColumn("weekday", F.weekday(F.col("appt_start").cast("date")).cast("double"))
         .withColumn("is_potus", (F.coalesce(F.col("visitee_last_name"), F.lit("")) == "POTUS").cast("double"))
-        .withColumn("log_uin_rows", F.log1p(F.coalesce(F.col("__uin_rows"), F.lit(1)).cast("double")))
         .withColumn("label", F.col("toa").isNull().cast("double"))
         .fillna(MISSING_CATEGORY, subset=list(CATEGORICAL))
+        .select(*BOOKED, "month", *CATEGORICAL, *(c for c in NUMERIC if c != "log_uin_rows"), "label")
     )
+    size = F.log1p(F.coalesce(F.col("__uin_rows"), F.lit(1)).cast("double"))
+    return booked_rows.join(uin_rows, "uin", "left").withColumn("log_uin_rows", size).drop("__uin_rows")
 
 
 def no_show_pipeline() -> Pipeline:
@@ -91,10 +95,15 @@ def no_show_model(typed: DataFrame) -> DataFrame:
     feats = booking_features(typed).where(F.col("month").isNotNull())
     train = feats.where(F.col("month").between(*TRAIN_MONTHS))
     score = feats.where(F.col("month").between(*SCORE_MONTHS))
-    model = no_show_pipeline().fit(train)
+    # Training reads its rows twice.
+    train = train.select(*CATEGORICAL, *NUMERIC, "label").persist()
+    try:
+        model = no_show_pipeline().fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(score)
     return scored.select(
-        "uin", "first_name", "last_name", "middle_initial", "appt_start",
+        *BOOKED,
         vector_to_array(F.col("probability")).getItem(1).alias("p_no_show"),
     )
 

@@ -96,3 +96,8 @@ def test_entity_resolution_merges_variants(spark):
     assert got[("José", "DOE")]["variants"] == 3 and got[("José", "DOE")]["appointments"] == 3
     assert got[("José", "DOE")]["scans"] == 1
     assert got[("MAX", "POE")]["entity"] != got[("JOSE", "DOE")]["entity"]
+
+
+def test_rows_meet_their_appointment_with_features_only(spark, sf0001):
+    features = models.booking_features(type_visits(visit_log(spark, sf0001)))
+    assert set(features.columns) == {*models.BOOKED, *models.CATEGORICAL, *models.NUMERIC, "month", "label"}
