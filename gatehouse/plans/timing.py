@@ -6,7 +6,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.operators.replicate import check_replicated, replicate
+from gatehouse.operators.replicate import check_replicated, deal_out, replicate
 from gatehouse.plans.notebook import SUITE_FACTORS, report_suite
 from gatehouse.sources.visit_files import load_visits
 
@@ -20,7 +20,7 @@ def timing_study(spark: SparkSession, paths: str | list[str], factors: tuple[int
     Every run computes all reports anew. A copy with a wrong number of rows,
     or runs that count differently, end the study with an error.
     """
-    visits = load_visits(spark, paths, cache=True)
+    visits = deal_out(load_visits(spark, paths)).persist()  # files may be few or uneven
     rows = []
     try:
         report_suite(visits).collect()  # untimed: the first run also fills the cache and compiles code

@@ -27,3 +27,10 @@ def test_the_cache_is_released_after_a_failure(spark, files):
     with pytest.raises(ValueError):
         timing.timing_study(spark, files, factors=(0,))
     assert not read_visit_csv(spark, files).storageLevel.useMemory
+
+
+def test_rows_are_dealt_over_tasks_before_they_are_copied(spark, files, monkeypatch):
+    parts = set()
+    monkeypatch.setattr(timing, "replicate", lambda df, factor: parts.add(df.rdd.getNumPartitions()) or df)
+    timing.timing_study(spark, files, factors=(1,), runs=1)
+    assert parts == {int(spark.conf.get("spark.sql.shuffle.partitions"))}
